@@ -22,6 +22,9 @@ from intake.operators.columns import add_amount_tier, add_audit_columns, add_ser
 from intake.operators.enrich import enrich_claims
 from intake.operators.quality import split_valid_errors
 from intake.operators import reports
+from intake.operators.user_code import grouped_map as run_grouped, map_records as run_per_record, same_group
+from intake.functions.claim_line import parse_claim_line
+from intake.functions.text import UNICODE_WHITESPACE as _WS
 from intake.sources.tables import provider_lookup, read_table
 
 
@@ -114,3 +117,132 @@ def claims_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid claims and billed total per provider id and registry entry."""
     return reports.provider_totals(claims_parse(spark, data_dir), providers(spark, data_dir))
+
+
+CLAIM_SCHEMA = (
+    "claim_id STRING, patient_id BIGINT, provider_npi STRING, procedure_code STRING, "
+    "amount DOUBLE, service_date STRING, _parse_errors STRING"
+)
+
+
+def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain-Python claim-line parser run once per kept line on the workers."""
+    return run_per_record(header_drop(spark, data_dir), parse_claim_line, CLAIM_SCHEMA, "line")
+
+
+def grouped_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A group function called once per provider id over parsed claims; here it returns the group."""
+    return run_grouped(claims_parse(spark, data_dir), "provider_npi", same_group)
+
+
+# Reference SQL (DuckDB dialect) stating what the claim queries return, over
+# views named after the tables.  It parses the lines independently of the
+# Spark expressions above and is used to test them.
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in _WS)
+
+PARSED_CLAIMS_SQL = rf"""
+WITH header AS (
+  SELECT arg_min(line, file_name) AS h FROM claim_text WHERE line_no = 1
+),
+kept AS (
+  SELECT c.file_name, c.line_no, c.line
+  FROM claim_text c LEFT JOIN header ON starts_with(header.h, 'claim_id') AND c.line = header.h
+  WHERE header.h IS NULL
+),
+split AS (
+  SELECT file_name, line_no, len(string_split(line, '|')) AS n,
+         list_transform(string_split(line, '|'), lambda p: trim(p, {_WS_SQL})) AS p
+  FROM kept
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS v_patient,
+    CASE WHEN regexp_full_match(p[5], '(?i)[+-]?nan') THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(p[5], '(?i)\+?inf(inity)?') THEN 'Infinity'::DOUBLE
+         WHEN regexp_full_match(p[5], '(?i)-inf(inity)?') THEN '-Infinity'::DOUBLE
+         WHEN regexp_full_match(p[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(p[5] AS DOUBLE) END AS v_amount
+  FROM split
+),
+failed AS (
+  SELECT *,
+    CASE WHEN n < 6 THEN 'PARSE_FAIL:Expected 6 fields, got ' || n
+         WHEN v_patient IS NULL THEN 'PARSE_FAIL:INVALID_NUMBER:patient_id'
+         WHEN v_amount IS NULL THEN 'PARSE_FAIL:INVALID_NUMBER:amount' END AS reason
+  FROM typed
+),
+claims AS (
+  SELECT file_name, line_no, reason,
+    CASE WHEN reason IS NULL THEN p[1] ELSE '_UNPARSEABLE' END AS claim_id,
+    CASE WHEN reason IS NULL THEN v_patient ELSE -1 END AS patient_id,
+    CASE WHEN reason IS NULL THEN NULLIF(p[3], '') END AS provider_npi,
+    CASE WHEN reason IS NULL THEN NULLIF(p[4], '') END AS procedure_code,
+    CASE WHEN reason IS NULL THEN v_amount ELSE 0.0 END::DOUBLE AS amount,
+    CASE WHEN reason IS NULL THEN NULLIF(p[6], '') END AS service_date
+  FROM failed
+),
+checked AS (
+  SELECT *, COALESCE(reason, NULLIF(concat_ws(',',
+      CASE WHEN amount < 0 THEN 'NEGATIVE_AMOUNT' END,
+      CASE WHEN provider_npi IS NOT NULL AND NOT regexp_full_match(provider_npi, '[0-9]{{10}}')
+           THEN 'INVALID_NPI' END,
+      CASE WHEN procedure_code IS NOT NULL AND NOT regexp_full_match(procedure_code, '[A-Z0-9]{{5}}')
+           THEN 'INVALID_PROCEDURE_CODE' END), '')) AS _parse_errors
+  FROM claims
+)
+"""
+
+_CLAIM_COLS_SQL = "claim_id, patient_id, provider_npi, procedure_code, amount, service_date, _parse_errors"
+_TIER_SQL = (
+    "CASE WHEN amount < 100 THEN 'low' WHEN amount < 1000 THEN 'medium' "
+    "WHEN amount < 10000 THEN 'high' ELSE 'very_high' END"
+)
+
+HEADER_DROP_SQL = PARSED_CLAIMS_SQL + "SELECT file_name, line_no, line FROM kept"
+CLAIMS_PARSE_SQL = PARSED_CLAIMS_SQL + f"SELECT {_CLAIM_COLS_SQL} FROM checked"
+VALIDATE_RULES_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT claim_id, patient_id, provider_npi, procedure_code, amount, service_date, "
+    "_parse_errors AS rule_errors FROM checked WHERE reason IS NULL"
+)
+SPLIT_VALID_SQL = PARSED_CLAIMS_SQL + f"SELECT {_CLAIM_COLS_SQL} FROM checked WHERE _parse_errors IS NULL"
+AMOUNT_TIER_SQL = PARSED_CLAIMS_SQL + f"SELECT {_CLAIM_COLS_SQL}, {_TIER_SQL} AS amount_tier FROM checked"
+DATE_PARSE_SQL = PARSED_CLAIMS_SQL + (
+    f"SELECT {_CLAIM_COLS_SQL}, CASE WHEN regexp_full_match(service_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN CAST(try_strptime(service_date, '%Y-%m-%d') AS DATE) END AS service_date_parsed FROM checked"
+)
+INGEST_COUNTS_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT count(*)::BIGINT AS total_records, (count(*) - count(_parse_errors))::BIGINT AS valid_records, "
+    "count(_parse_errors)::BIGINT AS error_records FROM checked"
+)
+CLAIMS_TIER_SUMMARY_SQL = PARSED_CLAIMS_SQL + (
+    f"SELECT {_TIER_SQL} AS amount_tier, count(*)::BIGINT AS valid_claims, sum(amount) AS total_amount "
+    "FROM checked WHERE _parse_errors IS NULL GROUP BY 1"
+)
+CLAIMS_ERROR_CODE_COUNTS_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT code AS error_code, count(*)::BIGINT AS claims FROM ("
+    "SELECT unnest(CASE WHEN starts_with(_parse_errors, 'PARSE_FAIL:') THEN [_parse_errors] "
+    "ELSE string_split(_parse_errors, ',') END) AS code FROM checked WHERE _parse_errors IS NOT NULL) "
+    "GROUP BY code"
+)
+CLAIMS_QUALITY_BY_FILE_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT t.file_name, count(*)::BIGINT AS lines, count_if(k.file_name IS NULL)::BIGINT AS header_lines, "
+    "count_if(k.file_name IS NOT NULL AND k._parse_errors IS NULL)::BIGINT AS valid_claims, "
+    "count_if(starts_with(k._parse_errors, 'PARSE_FAIL:'))::BIGINT AS parse_failures, "
+    "count_if(NOT starts_with(k._parse_errors, 'PARSE_FAIL:'))::BIGINT AS rule_failures "
+    "FROM claim_text t LEFT JOIN checked k ON t.file_name = k.file_name AND t.line_no = k.line_no "
+    "GROUP BY t.file_name"
+)
+TABLE_SCAN_SQL = (
+    "SELECT npi AS provider_npi, name AS provider_name, specialty AS provider_specialty FROM provider_registry"
+)
+_ENRICHED_SQL = (
+    "SELECT c.provider_npi, c.claim_id, c.patient_id, c.procedure_code, c.amount, c.service_date, "
+    "c._parse_errors, r.name AS provider_name, r.specialty AS provider_specialty "
+    "FROM checked c LEFT JOIN provider_registry r ON c.provider_npi = r.npi"
+)
+LOOKUP_ENRICH_SQL = PARSED_CLAIMS_SQL + _ENRICHED_SQL
+CLAIMS_PROVIDER_TOTALS_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT provider_npi, provider_name, provider_specialty, count(*)::BIGINT AS valid_claims, "
+    f"sum(amount) AS total_amount FROM ({_ENRICHED_SQL}) WHERE _parse_errors IS NULL "
+    "GROUP BY provider_npi, provider_name, provider_specialty"
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from typing import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def first_line(spark: SparkSession, paths: str | Iterable[str]) -> str | None:
     index, so the first line is read from the first file alone, whose first
     split starts at offset 0.
     """
-    files = sorted(text_scan(spark, paths).inputFiles())
+    files = sorted(unquote(f) for f in text_scan(spark, paths).inputFiles())
     for f in files:
         rows = spark.read.option("lineSep", "\n").text(f).limit(1).collect()
         if rows:
