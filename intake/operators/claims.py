@@ -55,7 +55,9 @@ def parse_claims(
     """Parse claim lines and fold the rule codes of parsed rows into ``_parse_errors``."""
     parsed = parse_lines(df, CLAIM_LAYOUT, column, keep)
     err = F.col("_parse_errors")
-    return parsed.withColumn("_parse_errors", F.when(err.isNull(), rule_codes(rules)).otherwise(err))
+    checked = F.when(err.isNull(), rule_codes(rules)).otherwise(err).alias("_parse_errors")
+    cols = [F.col(c) for c in parsed.columns if c != "_parse_errors"]
+    return parsed.select(*keep, F.inline(F.array(F.struct(*cols[len(keep):], checked))))
 
 
 def claims_rule_check(parsed: DataFrame, rules: Sequence[Rule] = CLAIM_RULES) -> DataFrame:

@@ -74,13 +74,13 @@ def parse_lines(
     The first failure wins: too few pieces, then the numeric fields in order.
     """
     n = len(layout.fields)
-    pieces = F.transform(
-        F.slice(F.split(F.col(column), java_literal_pattern(layout.sep), -1), 1, n), strip
-    )
+    split = F.split(F.col(column), java_literal_pattern(layout.sep), -1)
+    # Each stage ends in inline(array(struct(...))): a generator that filters are
+    # not pushed below, so a later filter on the error column tests a column
+    # instead of re-running the split and the checks inside the filter.
     staged = df.select(
         *keep,
-        pieces.alias("_pieces"),
-        F.size(F.split(F.col(column), java_literal_pattern(layout.sep), -1)).alias("_n"),
+        F.inline(F.array(F.struct(F.transform(F.slice(split, 1, n), strip).alias("_pieces"), F.size(split).alias("_n")))),
     )
     values: dict[str, Column] = {}
     checks: list[Column] = [
@@ -105,7 +105,7 @@ def parse_lines(
 
     staged = staged.select(*keep, "_pieces", reason.alias("_reason"))
     failed = F.col("_reason").isNotNull()
-    out: list[Column] = [F.col(k) for k in keep]
+    out: list[Column] = []
     for spec in layout.fields:
         sql_type = _SQL_TYPES[spec.kind]
         if layout.on_error == "fail":
@@ -122,7 +122,7 @@ def parse_lines(
         out.append(value.cast(sql_type).alias(spec.name))
     if layout.error_column:
         out.append(F.col("_reason").alias(layout.error_column))
-    return staged.select(*out)
+    return staged.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
 ROSTER_LAYOUT = LineLayout(
