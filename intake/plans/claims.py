@@ -205,6 +205,7 @@ VALIDATE_RULES_SQL = PARSED_CLAIMS_SQL + (
     "_parse_errors AS rule_errors FROM checked WHERE reason IS NULL"
 )
 SPLIT_VALID_SQL = PARSED_CLAIMS_SQL + f"SELECT {_CLAIM_COLS_SQL} FROM checked WHERE _parse_errors IS NULL"
+SPLIT_ERRORS_SQL = PARSED_CLAIMS_SQL + f"SELECT {_CLAIM_COLS_SQL} FROM checked WHERE _parse_errors IS NOT NULL"
 AMOUNT_TIER_SQL = PARSED_CLAIMS_SQL + f"SELECT {_CLAIM_COLS_SQL}, {_TIER_SQL} AS amount_tier FROM checked"
 DATE_PARSE_SQL = PARSED_CLAIMS_SQL + (
     f"SELECT {_CLAIM_COLS_SQL}, CASE WHEN regexp_full_match(service_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -14,6 +14,7 @@ CASES = [
     (claims.claims_parse, claims.CLAIMS_PARSE_SQL),
     (claims.validate_rules, claims.VALIDATE_RULES_SQL),
     (claims.split_valid, claims.SPLIT_VALID_SQL),
+    (claims.split_errors, claims.SPLIT_ERRORS_SQL),
     (claims.amount_tier, claims.AMOUNT_TIER_SQL),
     (claims.date_parse, claims.DATE_PARSE_SQL),
     (claims.ingest_counts, claims.INGEST_COUNTS_SQL),
