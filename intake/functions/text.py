@@ -21,10 +21,10 @@ UNICODE_WHITESPACE = (
 ASCII_INTEGER = r"^[+-]?[0-9]+\z"
 # An ASCII decimal with optional sign, fraction and exponent ("1.", ".5", "2e-3").
 ASCII_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Special floating-point words, any case, optional sign.
-NAN_WORD = r"(?i)^[+-]?nan\z"
-POS_INF_WORD = r"(?i)^[+]?inf(inity)?\z"
-NEG_INF_WORD = r"(?i)^-inf(inity)?\z"
+# Special floating-point words (compared in lower case), with an optional sign.
+NAN_WORDS = ("nan", "+nan", "-nan")
+POS_INF_WORDS = ("inf", "+inf", "infinity", "+infinity")
+NEG_INF_WORDS = ("-inf", "-infinity")
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +43,7 @@ def is_ascii_integer(c: Column | str) -> Column:
 def is_ascii_number(c: Column | str) -> Column:
     """Decimal text, or nan / inf / infinity in any case, with an optional sign."""
     c = _col(c)
-    return c.rlike(ASCII_DECIMAL) | c.rlike(NAN_WORD) | c.rlike(POS_INF_WORD) | c.rlike(NEG_INF_WORD)
+    return c.rlike(ASCII_DECIMAL) | F.lower(c).isin(*NAN_WORDS, *POS_INF_WORDS, *NEG_INF_WORDS)
 
 
 def to_integer(c: Column | str, sql_type: str = "bigint") -> Column:
@@ -59,11 +59,12 @@ def to_double(c: Column | str) -> Column:
     even where Java's parser would take them.
     """
     c = _col(c)
+    word = F.lower(c)
     return (
-        F.when(c.rlike(NAN_WORD), F.lit(float("nan")))
-        .when(c.rlike(POS_INF_WORD), F.lit(float("inf")))
-        .when(c.rlike(NEG_INF_WORD), F.lit(float("-inf")))
-        .when(c.rlike(ASCII_DECIMAL), c.try_cast("double"))
+        F.when(c.rlike(ASCII_DECIMAL), c.try_cast("double"))
+        .when(word.isin(*NAN_WORDS), F.lit(float("nan")))
+        .when(word.isin(*POS_INF_WORDS), F.lit(float("inf")))
+        .when(word.isin(*NEG_INF_WORDS), F.lit(float("-inf")))
     )
 
 

@@ -81,6 +81,27 @@ def first_line_header(lines: DataFrame, file_col: str, line_no_col: str, text_co
     return first.filter(F.col("header").startswith(HEADER_PREFIX))
 
 
+def detect_header(lines: DataFrame, file_col: str, line_no_col: str, text_col: str) -> str | None:
+    """Line 1 of the first file, if it starts with ``claim_id``; None otherwise.
+
+    Two small actions: the first file name is an aggregate over the file-name
+    column alone, and its line 1 is fetched with a filter on both columns that
+    Parquet statistics can use to skip row groups, so the text column of the
+    other files is never read for this.
+    """
+    first_file = lines.agg(F.min(F.col(file_col))).first()[0]
+    if first_file is None:
+        return None
+    row = (
+        lines.filter((F.col(file_col) == F.lit(first_file)) & (F.col(line_no_col) == 1))
+        .select(text_col)
+        .first()
+    )
+    if row is None or row[0] is None or not row[0].startswith(HEADER_PREFIX):
+        return None
+    return row[0]
+
+
 def drop_header_lines(lines: DataFrame, header: DataFrame | str | None, text_col: str = "line") -> DataFrame:
     """Remove every line exactly equal to the header; keep everything when there is none.
 
@@ -94,8 +115,11 @@ def drop_header_lines(lines: DataFrame, header: DataFrame | str | None, text_col
     return lines.join(F.broadcast(header), F.col(text_col) == F.col("header"), "left_anti")
 
 
-def mark_header_lines(lines: DataFrame, header: DataFrame, text_col: str = "line") -> DataFrame:
-    """Add boolean ``_is_header``: the line equals the (at most one-row) header."""
+def mark_header_lines(lines: DataFrame, header: DataFrame | str | None, text_col: str = "line") -> DataFrame:
+    """Add boolean ``_is_header``: the line equals the header (a string, None, or an at most one-row DataFrame)."""
+    if header is None or isinstance(header, str):
+        flag = F.lit(False) if header is None else F.col(text_col) == F.lit(header)
+        return lines.withColumn("_is_header", flag)
     h = header.select(F.col("header").alias("_header"))
     joined = lines.join(F.broadcast(h), F.col(text_col) == F.col("_header"), "left")
     return joined.withColumn("_is_header", F.col("_header").isNotNull()).drop("_header")

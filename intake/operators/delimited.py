@@ -78,16 +78,18 @@ def parse_lines(
     # Each stage ends in inline(array(struct(...))): a generator that filters are
     # not pushed below, so a later filter on the error column tests a column
     # instead of re-running the split and the checks inside the filter.
-    staged = df.select(
-        *keep,
-        F.inline(F.array(F.struct(F.transform(F.slice(split, 1, n), strip).alias("_pieces"), F.size(split).alias("_n")))),
+    # One stripped column per field (not an array transform, whose lambda would
+    # fall out of whole-stage code generation).
+    piece_cols = [f"_p{i}" for i in range(n)]
+    staged = df.select(*keep, F.inline(F.array(F.struct(split.alias("_all"))))).select(
+        *keep, *[strip(F.get(F.col("_all"), i)).alias(c) for i, c in enumerate(piece_cols)], F.size("_all").alias("_n")
     )
     values: dict[str, Column] = {}
     checks: list[Column] = [
         F.when(F.col("_n") < n, F.format_string(f"Expected {n} fields, got %d", F.col("_n")))
     ]
     for i, spec in enumerate(layout.fields):
-        piece = F.get(F.col("_pieces"), i)
+        piece = F.col(piece_cols[i])
         empty = piece == F.lit("")
         typed = _typed(piece, spec)
         if spec.blank == "keep":
@@ -103,7 +105,7 @@ def parse_lines(
         reason = F.concat(F.lit(layout.error_prefix), reason)
     reason = F.substring(reason, 1, 200 + len(layout.error_prefix))
 
-    staged = staged.select(*keep, "_pieces", reason.alias("_reason"))
+    staged = staged.select(*keep, *piece_cols, reason.alias("_reason"))
     failed = F.col("_reason").isNotNull()
     out: list[Column] = []
     for spec in layout.fields:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from intake.operators.claims import (
     CLAIM_COLUMNS,
     claims_rule_check,
+    detect_header,
     drop_header_lines,
-    first_line_header,
     mark_header_lines,
     parse_claims,
 )
@@ -39,7 +39,7 @@ def providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines left after removing every copy of the first file's header line."""
     lines = claim_lines(spark, data_dir)
-    header = first_line_header(lines, "file_name", "line_no", "line")
+    header = detect_header(lines, "file_name", "line_no", "line")
     return drop_header_lines(lines, header, "line").select("file_name", "line_no", "line")
 
 
@@ -108,7 +108,7 @@ def claims_error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim file: lines, removed headers, valid claims, parse and rule failures."""
     lines = claim_lines(spark, data_dir)
-    header = first_line_header(lines, "file_name", "line_no", "line")
+    header = detect_header(lines, "file_name", "line_no", "line")
     marked = mark_header_lines(lines, header, "line")
     parsed = parse_claims(marked, "line", keep=("file_name", "_is_header"))
     return reports.quality_by_file(parsed)
