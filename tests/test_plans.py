@@ -22,4 +22,5 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(claims.string_upper(spark, sf_small))
     assert "specialty" not in plan.split("ReadSchema")[1].split("\n")[0]
     tiers = _plan(claims.claims_tier_summary(spark, sf_small))
-    assert "EqualTo(line_no,1)" in tiers, "the header lookup reads only line 1 of each file"
+    pushed = tiers.split("PushedFilters: ")[1].split("]")[0]
+    assert "Not(EqualTo(line,claim_id|" in pushed, "the header is removed by a filter pushed to the scan"
