@@ -95,3 +95,34 @@ def provider_totals(parsed: DataFrame, providers: DataFrame) -> DataFrame:
         (F.col("_n") * m).cast("bigint").alias("valid_claims"),
         (F.col("_s") * m.cast("double")).alias("total_amount"),
     )
+
+
+def late_submissions(parsed: DataFrame, file_col: str = "file_name", min_lag_days: int = 45) -> DataFrame:
+    """Per submission date (from the claim file path ``.../<yyyy-MM-dd>/<name>``): valid claims,
+    claims whose service date lies ``min_lag_days`` or more before submission, and the largest lag."""
+    submitted = F.try_to_date(F.regexp_extract(F.col(file_col), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    service = F.when(F.col("service_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("service_date", "yyyy-MM-dd"))
+    lag = F.datediff(submitted, service)
+    valid = parsed.filter(_err().isNull()).select(submitted.alias("submission_date"), lag.alias("_lag"))
+    return valid.groupBy("submission_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("valid_claims"),
+        F.count_if(F.col("_lag") >= min_lag_days).cast("bigint").alias("late_claims"),
+        F.max("_lag").cast("int").alias("max_lag_days"),
+    )
+
+
+def corrections(parsed: DataFrame, order_cols: tuple[str, str] = ("file_name", "line_no")) -> DataFrame:
+    """Claim ids seen with more than one amount among valid claims, with the first and
+    last amount in file order.  Blank ids are not claims of their own and are left out."""
+    order = F.struct(*[F.col(c) for c in order_cols])
+    valid = parsed.filter(_err().isNull() & (F.col("claim_id") != ""))
+    return (
+        valid.groupBy("claim_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.count_distinct("amount").cast("bigint").alias("amounts"),
+            F.min_by("amount", order).alias("first_amount"),
+            F.max_by("amount", order).alias("last_amount"),
+        )
+        .filter(F.col("amounts") > 1)
+    )

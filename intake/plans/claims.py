@@ -114,6 +114,21 @@ def claims_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_by_file(parsed)
 
 
+def _parsed_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = header_drop(spark, data_dir)
+    return parse_claims(kept, "line", keep=("file_name", "line_no"))
+
+
+def claims_late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission date: valid claims, claims submitted 45+ days after service, and the largest lag."""
+    return reports.late_submissions(_parsed_with_files(spark, data_dir))
+
+
+def claims_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim ids resubmitted with a changed amount, with first and last amount in file order."""
+    return reports.corrections(_parsed_with_files(spark, data_dir))
+
+
 def claims_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid claims and billed total per provider id and registry entry."""
     return reports.provider_totals(claims_parse(spark, data_dir), providers(spark, data_dir))
@@ -247,3 +262,18 @@ CLAIMS_PROVIDER_TOTALS_SQL = PARSED_CLAIMS_SQL + (
     f"sum(amount) AS total_amount FROM ({_ENRICHED_SQL}) WHERE _parse_errors IS NULL "
     "GROUP BY provider_npi, provider_name, provider_specialty"
 )
+
+CLAIMS_LATE_SUBMISSIONS_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT CAST(try_strptime(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d') AS DATE) "
+    "AS submission_date, count(*)::BIGINT AS valid_claims, "
+    "count_if(lag >= 45)::BIGINT AS late_claims, max(lag)::INT AS max_lag_days FROM ("
+    "SELECT file_name, date_diff('day', CASE WHEN regexp_full_match(service_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(service_date, '%Y-%m-%d') AS DATE) END, "
+    "CAST(try_strptime(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d') AS DATE)) AS lag "
+    "FROM checked WHERE _parse_errors IS NULL) GROUP BY 1"
+)
+CLAIMS_CORRECTIONS_SQL = PARSED_CLAIMS_SQL + (
+    "SELECT claim_id, count(*)::BIGINT AS lines, count(DISTINCT amount)::BIGINT AS amounts, "
+    "arg_min(amount, (file_name, line_no)) AS first_amount, arg_max(amount, (file_name, line_no)) AS last_amount "
+    "FROM checked WHERE _parse_errors IS NULL AND claim_id <> '' GROUP BY claim_id HAVING count(DISTINCT amount) > 1"
+)

@@ -78,6 +78,26 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_ops.decode_messages(log, keep=("partition", "offset"))
 
 
+def message_log_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages without producer retries: a message whose key and value repeat
+    those of the message at the previous offset of the same topic partition is dropped.
+
+    The retry test is an anti-join on (topic, partition, offset - 1), so the shuffle
+    is keyed by offset and a busy partition is spread over many tasks.
+    """
+    log = read_table(spark, data_dir, "message_log")
+    prev = log.select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), (F.col("offset") + 1).alias("_o"),
+        F.col("key").alias("_k"), F.col("value").alias("_v"),
+    )
+    cond = (
+        (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
+        & F.col("key").eqNullSafe(F.col("_k")) & F.col("value").eqNullSafe(F.col("_v"))
+    )
+    kept = log.join(prev, cond, "left_anti")
+    return json_ops.decode_messages(kept, keep=("partition", "offset"))
+
+
 def run_event_ingest(spark: SparkSession, feed: DataFrame, output_table: str, fmt: str = "parquet") -> dict:
     """Flatten the feed tolerantly; append clean rows to ``output_table`` and bad
     documents, with their raw text and reason, to ``<output_table>_errors`` (only if any).

@@ -172,3 +172,16 @@ def test_message_decode_matches(spark, data_dir):
         if got[(r.partition, r.offset)] != want:
             diff.append((r.partition, r.offset, r.value, got[(r.partition, r.offset)], want))
     assert not diff, diff[:5]
+
+
+def test_retries_dropped(spark, data_dir):
+    log = spark.read.parquet(os.path.join(data_dir, "message_log.parquet")).collect()
+    by_pos = {(r.topic, r.partition, r.offset): r for r in log}
+    want = Counter()
+    for r in log:
+        prev = by_pos.get((r.topic, r.partition, r.offset - 1))
+        if prev is not None and prev.key == r.key and prev.value == r.value:
+            continue
+        want[(r.partition, r.offset)] += 1
+    got = Counter((r.partition, r.offset) for r in events.message_log_without_retries(spark, data_dir).collect())
+    assert got == want

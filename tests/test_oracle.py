@@ -26,6 +26,8 @@ CASES = [
     (claims.claims_provider_totals, claims.CLAIMS_PROVIDER_TOTALS_SQL),
     (claims.map_records, claims.CLAIMS_PARSE_SQL),
     (claims.grouped_map, claims.CLAIMS_PARSE_SQL),
+    (claims.claims_late_submissions, claims.CLAIMS_LATE_SUBMISSIONS_SQL),
+    (claims.claims_corrections, claims.CLAIMS_CORRECTIONS_SQL),
 ]
 
 
