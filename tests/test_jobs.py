@@ -54,6 +54,25 @@ def test_claims_job(spark, scratch):
     assert not spark.catalog.isCached(out)
 
 
+def test_claims_job_without_cache_matches(spark, scratch):
+    folder = write_files(
+        os.path.join(scratch, uuid.uuid4().hex),
+        {"a.psv": [HEADER, "CLM1|1|1234567890|99213|150.00|2024-01-15", "CLM2|x|1|2|3|2024-01-16", ""],
+         "b.psv": ["CLM3|3|1234567891|99214|-1|2024-02-01"]},
+    )
+    reg = registry(spark)
+    cached, plain = table("claims"), table("claims")
+    a = run_claims_ingest(spark, folder, cached, reg)
+    b = run_claims_ingest(spark, folder, plain, reg, persist=False)
+    assert {k: v for k, v in a.items() if k != "output_table"} == {k: v for k, v in b.items() if k != "output_table"}
+    assert a["total_records"] == 4 and a["error_records"] == 3
+    drop = ["_ingested_at"]
+    for suffix in ("", "_errors"):
+        x = spark.table(cached + suffix).drop(*drop)
+        y = spark.table(plain + suffix).drop(*drop)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
 def test_claims_job_empty_and_clean(spark, scratch):
     empty = write_files(os.path.join(scratch, uuid.uuid4().hex), {"e.psv": []})
     out = table("claims")
