@@ -3,9 +3,10 @@
 For each delivery batch, every top-level field of every counted document is
 classified by JSON family and counted; contract fields no counted document has
 are reported as ``absent``.  A document counts when it is one strict JSON
-object without repeated keys.  Everything is two grouped aggregates and a
-per-batch window over the (small) result, so no document list reaches the
-driver and no batch is materialised in one task.
+object without repeated keys.  The feed is scanned and parsed once; the
+grouped aggregate combines map-side, and the per-batch steps run on its small
+result, so no document list reaches the driver and no batch is materialised in
+one task.
 """
 
 from __future__ import annotations
@@ -29,38 +30,44 @@ def _expected(contract: dict[str, str]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+_DOC = "\u0000document"
+
+
 def schema_drift(
     df: DataFrame,
     raw: str = "raw",
     batch: str = "batch_id",
     contract: dict[str, str] = EVENT_CONTRACT,
 ) -> DataFrame:
+    """One scan and one parse: every document emits one row per top-level field
+    plus a marker row saying whether it was counted; a single grouped aggregate
+    gives the observed (field, family) counts and the per-batch document counts,
+    and the absent contract fields are derived from that small result."""
     probe = parse_strict(F.col(raw), f"{CORRUPT} STRING")
     v = F.try_parse_json(F.col(raw))
-    docs = df.select(
-        F.col(batch).alias("batch_id"),
-        F.when(is_json_object(F.col(raw), probe), v).alias("_v"),
-    ).withColumn("_fields", F.try_variant_get(F.col("_v"), "$", "map<string, variant>"))
-    counted = F.col("_fields").isNotNull()
-
-    observed = (
-        docs.filter(counted)
-        .select("batch_id", F.explode("_fields").alias("field", "_value"))
-        .select("batch_id", "field", json_family(F.col("_value")).alias("family"))
+    fields = F.try_variant_get(F.when(is_json_object(F.col(raw), probe), v), "$", "map<string, variant>")
+    counted = fields.isNotNull()
+    marker = F.struct(F.lit(_DOC).alias("field"), F.when(counted, "counted").otherwise("skipped").alias("family"))
+    entries = F.transform(
+        F.map_entries(F.coalesce(fields, F.create_map().cast("map<string, variant>"))),
+        lambda e: F.struct(e["key"].alias("field"), json_family(e["value"]).alias("family")),
+    )
+    agg = (
+        df.select(F.col(batch).alias("batch_id"), F.inline(F.concat(F.array(marker), entries)))
         .groupBy("batch_id", "field", "family")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
-
-    per_batch = docs.groupBy("batch_id").agg(
-        F.count_if(counted).alias("_docs"),
-        *[F.count_if(counted & F.map_contains_key("_fields", F.lit(f))).alias(f"_has_{i}") for i, f in enumerate(contract)],
+    observed = agg.filter(F.col("field") != _DOC)
+    per_batch = agg.groupBy("batch_id").agg(
+        F.sum(F.when((F.col("field") == _DOC) & (F.col("family") == "counted"), F.col("documents")).otherwise(0)).alias("_docs"),
+        *[F.count_if(F.col("field") == F.lit(f)).alias(f"_seen_{i}") for i, f in enumerate(contract)],
     )
     absent = (
         per_batch.select(
             "batch_id",
             "_docs",
             F.explode(
-                F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_has_{i}").alias("n")) for i, f in enumerate(contract)])
+                F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_seen_{i}").alias("n")) for i, f in enumerate(contract)])
             ).alias("_c"),
         )
         .filter(F.col("_c.n") == 0)

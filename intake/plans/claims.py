@@ -8,7 +8,6 @@ reads the whole tables.  ``claim_text`` holds one row per line of a claim file
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from intake.operators.claims import (
     CLAIM_COLUMNS,

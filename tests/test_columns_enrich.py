@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from intake.operators.columns import add_amount_tier, add_audit_columns, add_service_date, add_upper
 from intake.operators.enrich import enrich_claims, lookup_join

@@ -1,4 +1,3 @@
-import math
 
 from intake.operators.drift import schema_drift
 from intake.operators.json_ops import decode_messages, extract_paths, flatten_events, infer_json, parse_events

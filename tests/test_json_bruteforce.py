@@ -1,7 +1,6 @@
 """JSON queries against a brute-force Python reading of the same documents."""
 
 import json
-import math
 import os
 from collections import Counter
 

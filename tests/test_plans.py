@@ -1,6 +1,5 @@
 """Native operators keep Python out of the plan and let the scan prune columns."""
 
-import os
 
 from intake.plans import claims, events
 
