@@ -78,6 +78,25 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_ops.decode_messages(log, keep=("partition", "offset"))
 
 
+def event_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: documents, and replays (documents whose exact text already
+    arrived at a lower feed offset).
+
+    Documents are reduced to one row per (text digest, batch) before anything is
+    joined, so a document delivered many times is one row per batch, not a hot key.
+    """
+    feed = event_feed(spark, data_dir)
+    per = feed.groupBy(F.sha2(F.col("raw"), 256).alias("_k"), "batch_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("feed_offset").alias("_first")
+    )
+    first = per.groupBy("_k").agg(F.min_by("batch_id", "_first").alias("_first_batch"))
+    joined = per.join(first, "_k")
+    replays = F.col("_n") - F.when(F.col("batch_id") == F.col("_first_batch"), 1).otherwise(0)
+    return joined.groupBy("batch_id").agg(
+        F.sum("_n").cast("bigint").alias("documents"), F.sum(replays).cast("bigint").alias("replays")
+    )
+
+
 def message_log_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages without producer retries: a message whose key and value repeat
     those of the message at the previous offset of the same topic partition is dropped.

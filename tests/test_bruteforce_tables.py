@@ -154,3 +154,11 @@ def test_text_scan_round_trip(spark, data_dir, scratch):
             f.write("".join(line + "\n" for _, line in sorted(lines)))
     got = Counter(r.value for r in text_scan(spark, folder).collect())
     assert got == Counter(r.line for r in rows)
+
+
+def test_string_upper(spark, data_dir):
+    from intake.plans.claims import string_upper
+
+    rows = string_upper(spark, data_dir).collect()
+    assert all(r.name_upper == (None if r.name is None else r.name.upper()) for r in rows)
+    assert all(r.name_upper is None or r.name_upper.upper() == r.name_upper for r in rows)

@@ -184,3 +184,14 @@ def test_retries_dropped(spark, data_dir):
         want[(r.partition, r.offset)] += 1
     got = Counter((r.partition, r.offset) for r in events.message_log_without_retries(spark, data_dir).collect())
     assert got == want
+
+
+def test_event_replays(spark, data_dir):
+    feed = sorted(events.event_feed(spark, data_dir).collect(), key=lambda r: r.feed_offset)
+    seen, want = set(), {}
+    for r in feed:
+        docs, replays = want.get(r.batch_id, (0, 0))
+        want[r.batch_id] = (docs + 1, replays + (r.raw in seen))
+        seen.add(r.raw)
+    got = {r.batch_id: (r.documents, r.replays) for r in events.event_replays(spark, data_dir).collect()}
+    assert got == want
