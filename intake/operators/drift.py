@@ -1,7 +1,7 @@
-"""Schema drift of raw JSON deliveries against an expected contract.
+"""Schema drift of raw JSON deliveries against the expected fields.
 
 For each delivery batch, every top-level field of every counted document is
-classified by JSON family and counted; contract fields no counted document has
+classified by JSON family and counted; expected fields no counted document has
 are reported as ``absent``.  A document counts when it is one strict JSON
 object without repeated keys.  The feed is scanned and parsed once; the
 grouped aggregate combines map-side, and the per-batch steps run on its small
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from intake.functions.json import CORRUPT, is_json_object, json_family, parse_strict
 
 # The expected event document: field -> JSON family.
-EVENT_CONTRACT: dict[str, str] = {"id": "integer", "event": "string", "user": "object", "tags": "array"}
+EXPECTED_EVENT_FIELDS: dict[str, str] = {"id": "integer", "event": "string", "user": "object", "tags": "array"}
 
 OUTPUT = ["batch_id", "field", "family", "expected", "documents", "status", "compatible"]
 
 
-def _expected(contract: dict[str, str]) -> Column:
+def _expected(expected_fields: dict[str, str]) -> Column:
     expr = None
-    for name, fam in contract.items():
+    for name, fam in expected_fields.items():
         cond = F.col("field") == F.lit(name)
         expr = F.when(cond, F.lit(fam)) if expr is None else expr.when(cond, F.lit(fam))
     return expr if expr is not None else F.lit(None).cast("string")
@@ -37,12 +37,12 @@ def schema_drift(
     df: DataFrame,
     raw: str = "raw",
     batch: str = "batch_id",
-    contract: dict[str, str] = EVENT_CONTRACT,
+    expected_fields: dict[str, str] = EXPECTED_EVENT_FIELDS,
 ) -> DataFrame:
     """One scan and one parse: every document emits one row per top-level field
     plus a marker row saying whether it was counted; a single grouped aggregate
     gives the observed (field, family) counts and the per-batch document counts,
-    and the absent contract fields are derived from that small result."""
+    and the absent expected fields are derived from that small result."""
     probe = parse_strict(F.col(raw), f"{CORRUPT} STRING")
     v = F.try_parse_json(F.col(raw))
     fields = F.try_variant_get(F.when(is_json_object(F.col(raw), probe), v), "$", "map<string, variant>")
@@ -60,21 +60,21 @@ def schema_drift(
     observed = agg.filter(F.col("field") != _DOC)
     per_batch = agg.groupBy("batch_id").agg(
         F.sum(F.when((F.col("field") == _DOC) & (F.col("family") == "counted"), F.col("documents")).otherwise(0)).alias("_docs"),
-        *[F.count_if(F.col("field") == F.lit(f)).alias(f"_seen_{i}") for i, f in enumerate(contract)],
+        *[F.count_if(F.col("field") == F.lit(f)).alias(f"_seen_{i}") for i, f in enumerate(expected_fields)],
     )
     absent = (
         per_batch.select(
             "batch_id",
             "_docs",
             F.explode(
-                F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_seen_{i}").alias("n")) for i, f in enumerate(contract)])
+                F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_seen_{i}").alias("n")) for i, f in enumerate(expected_fields)])
             ).alias("_c"),
         )
         .filter(F.col("_c.n") == 0)
         .select("batch_id", F.col("_c.f").alias("field"), F.lit("absent").alias("family"), F.col("_docs").alias("documents"))
     )
 
-    rows = observed.unionByName(absent).withColumn("expected", _expected(contract))
+    rows = observed.unionByName(absent).withColumn("expected", _expected(expected_fields))
     fam, exp = F.col("family"), F.col("expected")
     status = (
         F.when(exp.isNull(), "extra")

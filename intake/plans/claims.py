@@ -149,7 +149,7 @@ def grouped_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_grouped(claims_parse(spark, data_dir), "provider_npi", same_group)
 
 
-# Reference SQL (DuckDB dialect) stating what the claim queries return, over
+# Independent SQL (DuckDB dialect) stating what the claim queries return, over
 # views named after the tables.  It parses the lines independently of the
 # Spark expressions above and is used to test them.
 _WS_SQL = " || ".join(f"chr({ord(c)})" for c in _WS)

@@ -12,7 +12,7 @@ from intake.plans import events, staff
 from intake.sources.files import text_scan
 from tests.test_json_bruteforce import load_object
 
-CONTRACT = {"id": "integer", "event": "string", "user": "object", "tags": "array"}
+EXPECTED = {"id": "integer", "event": "string", "user": "object", "tags": "array"}
 # The characters with the Unicode White_Space property.
 WS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -67,13 +67,13 @@ def test_schema_drift(spark, data_dir):
             obs[(r.batch_id, k, family(v))] += 1
     want = {}
     for (b, f, fam), n in obs.items():
-        exp = CONTRACT.get(f)
+        exp = EXPECTED.get(f)
         status = "extra" if exp is None else ("ok" if fam in ("null", exp) or (exp, fam) == ("fractional", "integer") else "retyped")
         want[(b, f, fam)] = [exp, n, status]
     for b in batches:
-        for f in CONTRACT:
+        for f in EXPECTED:
             if not any(key[0] == b and key[1] == f for key in obs):
-                want[(b, f, "absent")] = [CONTRACT[f], docs[b], "missing"]
+                want[(b, f, "absent")] = [EXPECTED[f], docs[b], "missing"]
     broken = {b for (b, _, _), v in want.items() if v[2] in ("missing", "retyped")}
     for k, v in want.items():
         v.append(k[0] not in broken)

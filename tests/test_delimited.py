@@ -77,12 +77,12 @@ line = st.lists(piece, min_size=0, max_size=8).map(lambda ps: "|".join(ps))
 @given(st.lists(line, min_size=1, max_size=25))
 def test_native_parse_matches_python_parser(spark, lines):
     native = claims(spark, lines)
-    reference = [parse_claim_line(x) for x in lines]
+    python_rows = [parse_claim_line(x) for x in lines]
 
     def norm(r):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
-    assert [norm(r) for r in native] == [norm(r) for r in reference]
+    assert [norm(r) for r in native] == [norm(r) for r in python_rows]
 
 
 def test_strict_roster(spark):
