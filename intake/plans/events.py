@@ -145,3 +145,11 @@ def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"event_ingest_{uuid.uuid4().hex[:12]}"
     run_event_ingest(spark, event_feed(spark, data_dir), table)
     return spark.table(table)
+
+
+# Independent SQL (DuckDB dialect) for the replay counts, over a view named event_feed.
+EVENT_REPLAYS_SQL = """
+SELECT batch_id, count(*)::BIGINT AS documents, count_if(rn > 1)::BIGINT AS replays
+FROM (SELECT batch_id, row_number() OVER (PARTITION BY raw ORDER BY feed_offset) AS rn FROM event_feed)
+GROUP BY batch_id
+"""

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from intake.plans import claims
+from intake.plans import claims, events, staff
 
 CASES = [
     (claims.header_drop, claims.HEADER_DROP_SQL),
@@ -28,6 +28,9 @@ CASES = [
     (claims.grouped_map, claims.CLAIMS_PARSE_SQL),
     (claims.claims_late_submissions, claims.CLAIMS_LATE_SUBMISSIONS_SQL),
     (claims.claims_corrections, claims.CLAIMS_CORRECTIONS_SQL),
+    (staff.delimited_strict, staff.DELIMITED_STRICT_SQL),
+    (staff.delimited_tolerant, staff.DELIMITED_TOLERANT_SQL),
+    (events.event_replays, events.EVENT_REPLAYS_SQL),
 ]
 
 
@@ -48,6 +51,6 @@ def test_matches_sql(spark, data_root, folder, query, sql):
     if not os.path.exists(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root), folder)
     con = duckdb.connect()
-    for t in ("claim_text", "provider_registry"):
+    for t in ("claim_text", "provider_registry", "roster_lines", "payroll_lines", "event_feed"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
     assert _bag(query(spark, data_dir).collect()) == _bag(con.execute(sql).fetchall())
