@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from intake.functions.json import CORRUPT, is_json_object, json_family, parse_strict
+from intake.functions.json import JSON_OBJECT_START, is_single_json_value, json_family
 
 # The expected event document: field -> JSON family.
 EXPECTED_EVENT_FIELDS: dict[str, str] = {"id": "integer", "event": "string", "user": "object", "tags": "array"}
@@ -30,9 +30,6 @@ def _expected(expected_fields: dict[str, str]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-_DOC = "\u0000document"
-
-
 def schema_drift(
     df: DataFrame,
     raw: str = "raw",
@@ -43,23 +40,33 @@ def schema_drift(
     plus a marker row saying whether it was counted; a single grouped aggregate
     gives the observed (field, family) counts and the per-batch document counts,
     and the absent expected fields are derived from that small result."""
-    probe = parse_strict(F.col(raw), f"{CORRUPT} STRING")
-    v = F.try_parse_json(F.col(raw))
-    fields = F.try_variant_get(F.when(is_json_object(F.col(raw), probe), v), "$", "map<string, variant>")
+    # try_parse_json rejects malformed text, single quotes and repeated keys; the
+    # length check rejects trailing text, which it would accept.
+    r = F.col(raw)
+    whole_object = r.rlike(JSON_OBJECT_START) & is_single_json_value(r)
+    fields = F.try_variant_get(F.when(whole_object, F.try_parse_json(r)), "$", "map<string, variant>")
     counted = fields.isNotNull()
-    marker = F.struct(F.lit(_DOC).alias("field"), F.when(counted, "counted").otherwise("skipped").alias("family"))
-    entries = F.transform(
-        F.map_entries(F.coalesce(fields, F.create_map().cast("map<string, variant>"))),
-        lambda e: F.struct(e["key"].alias("field"), json_family(e["value"]).alias("family")),
-    )
+    # Position 0 of each document's list is a marker row (counted or skipped);
+    # the document's top-level fields follow.  A NULL field name marks it, so it
+    # cannot clash with any real key.
+    marker = F.struct(F.lit("").alias("key"), F.parse_json(F.lit("null")).alias("value"))
+    entries = F.concat(F.array(marker), F.map_entries(F.coalesce(fields, F.create_map().cast("map<string, variant>"))))
+    exploded = df.select(F.col(batch).alias("batch_id"), counted.alias("_counted"), F.posexplode(entries).alias("_pos", "_e"))
+    is_marker = F.col("_pos") == 0
     agg = (
-        df.select(F.col(batch).alias("batch_id"), F.inline(F.concat(F.array(marker), entries)))
+        exploded.select(
+            "batch_id",
+            F.when(~is_marker, F.col("_e.key")).alias("field"),
+            F.when(is_marker, F.when(F.col("_counted"), "counted").otherwise("skipped"))
+            .otherwise(json_family(F.col("_e.value")))
+            .alias("family"),
+        )
         .groupBy("batch_id", "field", "family")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
-    observed = agg.filter(F.col("field") != _DOC)
+    observed = agg.filter(F.col("field").isNotNull())
     per_batch = agg.groupBy("batch_id").agg(
-        F.sum(F.when((F.col("field") == _DOC) & (F.col("family") == "counted"), F.col("documents")).otherwise(0)).alias("_docs"),
+        F.sum(F.when(F.col("field").isNull() & (F.col("family") == "counted"), F.col("documents")).otherwise(0)).alias("_docs"),
         *[F.count_if(F.col("field") == F.lit(f)).alias(f"_seen_{i}") for i, f in enumerate(expected_fields)],
     )
     absent = (
