@@ -75,11 +75,11 @@ def parse_lines(
     """
     n = len(layout.fields)
     split = F.split(F.col(column), java_literal_pattern(layout.sep), -1)
-    # Each stage ends in inline(array(struct(...))): a generator that filters are
-    # not pushed below, so a later filter on the error column tests a column
-    # instead of re-running the split and the checks inside the filter.
-    # One stripped column per field (not an array transform, whose lambda would
-    # fall out of whole-stage code generation).
+    # The split and the final row are each produced by inline(array(struct(...))),
+    # a generator that filters are not pushed below: a later filter on the error
+    # column then tests a column instead of re-running the split and the checks.
+    # Pieces are stripped into one column per field; an array transform would
+    # take a lambda, which falls out of whole-stage code generation.
     piece_cols = [f"_p{i}" for i in range(n)]
     staged = df.select(*keep, F.inline(F.array(F.struct(split.alias("_all"))))).select(
         *keep, *[strip(F.get(F.col("_all"), i)).alias(c) for i, c in enumerate(piece_cols)], F.size("_all").alias("_n")
@@ -152,8 +152,7 @@ PAYROLL_LAYOUT = LineLayout(
 
 def parse_strict(df: DataFrame, column: str = "line", layout: LineLayout = ROSTER_LAYOUT) -> DataFrame:
     """Staff lines ``name,age,dept``; any line with too few fields or a bad age fails the job."""
-    out = parse_lines(df, layout, column)
-    return out
+    return parse_lines(df, layout, column)
 
 
 def parse_tolerant(
