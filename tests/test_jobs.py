@@ -73,6 +73,18 @@ def test_claims_job_without_cache_matches(spark, scratch):
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
 
 
+def test_claims_job_skew_path_matches(spark, scratch):
+    hot = [f"CLM{i}|{i}|1234567890|99213|{i}.00|2024-01-15" for i in range(60)]
+    folder = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": [HEADER] + hot + ["CLM9|9|1234567891|99213|1|x", "bad"]})
+    reg = registry(spark)
+    fast, split = table("claims"), table("claims")
+    a = run_claims_ingest(spark, folder, fast, reg)
+    b = run_claims_ingest(spark, folder, split, reg, broadcast_limit_bytes=0)
+    assert a["valid_records"] == b["valid_records"] == 61
+    x, y = spark.table(fast).drop("_ingested_at"), spark.table(split).drop("_ingested_at")
+    assert x.count() == 121 and x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
 def test_claims_job_empty_and_clean(spark, scratch):
     empty = write_files(os.path.join(scratch, uuid.uuid4().hex), {"e.psv": []})
     out = table("claims")
