@@ -91,3 +91,7 @@ SELECT CASE WHEN reason IS NULL THEN NULLIF(p[1], '') END AS name,
        reason AS _parse_error
 FROM checked
 """
+
+PAYROLL_SPLIT_SQL = (
+    "SELECT name, age, salary FROM (" + DELIMITED_TOLERANT_SQL + ") WHERE _parse_error IS NULL"
+)

@@ -31,6 +31,7 @@ CASES = [
     (staff.delimited_strict, staff.DELIMITED_STRICT_SQL),
     (staff.delimited_tolerant, staff.DELIMITED_TOLERANT_SQL),
     (events.event_replays, events.EVENT_REPLAYS_SQL),
+    (staff.payroll_split, staff.PAYROLL_SPLIT_SQL),
 ]
 
 
