@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from intake.functions.json import (
     CORRUPT,
+    JSON_OBJECT_START,
     as_array,
     as_int64,
     as_string,
@@ -24,6 +25,7 @@ from intake.functions.json import (
     is_object,
     is_present,
     is_json_string,
+    is_single_json_value,
     member,
     parse_strict,
     utf8_text,
@@ -193,11 +195,15 @@ def infer_json(df: DataFrame, raw: str = "raw", keep: Sequence[str] = (), corrup
     every strict JSON object; fields come out sorted by name.  When some
     document is not a JSON object, ``corrupt_column`` holds its text.
     """
-    probe = parse_strict(F.col(raw), f"{CORRUPT} STRING")
-    ok = is_json_object(F.col(raw), probe)
-    stats = df.select(ok.alias("ok"), F.when(ok, F.try_parse_json(F.col(raw))).alias("v")).agg(
-        F.schema_of_variant_agg("v").alias("schema"), F.count_if(~F.col("ok")).alias("bad")
+    # Inference: try_parse_json rejects malformed text, single quotes and repeated
+    # keys, and the length check rejects trailing text (two parses per document).
+    r = F.col(raw)
+    v = F.when(r.rlike(JSON_OBJECT_START) & is_single_json_value(r), F.try_parse_json(r))
+    stats = df.select(v.alias("v")).agg(
+        F.schema_of_variant_agg("v").alias("schema"), F.count_if(F.col("v").isNull()).alias("bad")
     ).first()
+    probe = parse_strict(r, f"{CORRUPT} STRING")
+    ok = is_json_object(r, probe)
     schema = stats["schema"]
     if schema is None or not schema.startswith("OBJECT<") or schema == "OBJECT<>":
         fields = ""
