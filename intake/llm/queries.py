@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import decontamination, packing, personal_data, quality, toxicity
+from intake.llm import decontamination, packing, page_text, personal_data, quality, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, basic), F.sha2(shown(F.filter(spans, lambda x: x["kind"].isin(*basic))), 256).alias("base_sha256"),
         shown(spans).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = table(spark, data_dir, "pages")
+    found = page_text.extract_text(pages, page_text.train(pages), keep=["page_id", "url"])
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
