@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import decontamination, packing, page_text, personal_data, quality, toxicity
+from intake.llm import decontamination, jaccard_join, packing, page_text, personal_data, quality, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     found = page_text.extract_text(pages, page_text.train(pages), keep=["page_id", "url"])
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the size of its set of 4-grams and the smallest document it is linked with at 85 %."""
+    groups = jaccard_join.similar_groups(table(spark, data_dir, "documents"), n=4, percent=85)
+    return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
