@@ -1,11 +1,12 @@
 """Link documents whose sets of word n-grams are similar, exactly, and find the groups they form.
 
 Two sets with a Jaccard similarity of at least t share one of their rarest
-n-grams, so an index of these lists every pair worth a look.  Families of
-near copies would fill its lists with pairs.  So each list is first compared
-with one pivot per block of similar sizes only, and the answers of a pivot
-are then used for the sets that resemble it: Jaccard distance is a metric, so
-if two pivots are far apart, nothing near one can link to anything near the other.
+n-grams, so an index of these lists every pair worth a look.  Families of near
+copies would fill its lists with pairs.  So every list is cut into blocks of
+similar sizes, and each set is compared with the first set of its block and of
+the block below only, its pivots.  Sets that both link to a pivot need no
+comparison with each other; the others are compared with those that share a
+pivot, unless bitmaps of their n-grams already show too many differences.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from intake.llm.words import SPACED, hash_words, mix, text_bytes
 #: Cells of the table that estimates in how many documents an n-gram is; it has this size for any number of documents.
 CELLS, CHUNKS = 1 << 20, 64
 _CELL_SHIFT = np.uint64(64 - 20)
+#: Each set has a bitmap of so many 64-bit numbers.
+BITS = [f"bits_{i}" for i in range(16)]
+#: Keys of documents to fetch are broadcast up to this number, and joined by a shuffle beyond it.
+BROADCAST_KEYS = 1_000_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -119,47 +124,50 @@ def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     return append_columns(rows, ["text_a", "text_b"], make, "both long, either long", keep=["a", "b"])
 
 
-def links_between(sets: DataFrame, rows: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def bitmaps(sets: list[np.ndarray]) -> list[pa.Array]:
+    """One column per name in BITS: which values the first ten bits of a set's n-grams take."""
+    marks = np.zeros((len(sets), 64 * len(BITS)), np.uint8)
+    for row, grams in zip(marks, sets):
+        row[(grams >> np.uint64(54)).astype(np.int64)] = 1
+    return [pa.array(c, pa.int64()) for c in np.ascontiguousarray(np.packbits(marks, axis=1).view("<i8").T)]
+
+
+def may_link(percent: int):
+    """Whether the bitmaps and sizes of two sets, columns ending in _a and _b, allow a link.
+
+    Every bit that differs stands for an n-gram that only one of the sets has.
+    """
+    differing = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in BITS[1:]), F.bit_count(F.col(f"{BITS[0]}_a").bitwiseXOR(F.col(f"{BITS[0]}_b"))))
+    return differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+
+
+def texts_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, text) for every set in ``pairs``."""
+    keys = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id").join(sets.select("id", "key"), "id")
+    keys = cut(keys)
+    return cut(docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key").select("id", "text"))
+
+
+def links_between(sets: DataFrame, rows: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between sets; whatever sets any links connect, these connect.
 
-    ``rows`` is the index (gram, size, id) and ``texts`` has a text for each id in it.
+    ``rows`` is the index (gram, size, id); ``sets`` has the sizes and bitmaps.
     """
-    similar = F.col("both") * 100 >= F.col("either") * percent
-    distance, far = 1 - F.col("both") / F.col("either"), 1 - percent / 100
-    # A block of a list holds sets of similar sizes; each is compared with the block's first set, its pivot.
     block = F.floor(F.log("size") / -math.log(percent / 100))
-    pivot = F.min("id").over(Window.partitionBy("gram", block))
-    stars = rows.select(pivot.alias("a"), F.col("id").alias("b")).where("a != b").distinct()
-    known = cut(compare(stars, texts, n))
-    # A set that resembles a pivot joins its family; all others are families of their own.
-    family = known.where(similar).groupBy(F.col("b").alias("id")).agg(F.min(F.struct("a", distance.alias("away"))).alias("near"))
-    members = cut(
-        rows.join(family, "id", "left").select(
-            "gram", "id", F.coalesce("near.a", "id").alias("family"), F.coalesce("near.away", F.lit(0.0)).alias("away")
-        )
-    )
-    listed = members.groupBy("gram", "family").agg(F.max("away").alias("wide"))
-    listed = listed.join(sets.select(F.col("id").alias("family"), "size"), "family")
-    side = lambda name: listed.select("gram", *(F.col(c).alias(f"{c}_{name}") for c in ("family", "wide", "size")))
-    # Sets of two families can only link if the pivots' distance is at most that of a link and both members' own.
-    room = far + F.col("wide_a") + F.col("wide_b")
-    met = side("a").join(side("b"), "gram").where(F.col("family_a") < F.col("family_b"))
-    met = met.where(F.least("size_a", "size_b") >= (1 - room) * F.greatest("size_a", "size_b") - 1e-6)
-    met = met.groupBy(F.col("family_a").alias("a"), F.col("family_b").alias("b")).agg(F.max(room).alias("room"))
-    apart = cut(compare(met.join(known, ["a", "b"], "left_anti"), texts, n))
-    links = known.union(apart).where(similar).select("a", "b")
-    close = met.join(known.union(apart), ["a", "b"]).where(~similar & (distance <= F.col("room") + 1e-9))
-    close = cut(close.select("a", "b", distance.alias("apart")))
-    if close.isEmpty():
-        return links
-    joined = components(links)
-    members = members.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    one = members.select("gram", F.col("family").alias("a"), F.col("id").alias("x"), F.col("away").alias("away_x"), F.col("component").alias("in_x"))
-    two = members.select("gram", F.col("family").alias("b"), F.col("id").alias("y"), F.col("away").alias("away_y"), F.col("component").alias("in_y"))
-    left = one.join(close, "a").join(two, ["gram", "b"]).where("in_x != in_y and apart <= away_x + away_y + " + repr(far + 1e-9))
-    left = left.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = compare(left.join(known.union(apart), ["a", "b"], "left_anti"), texts, n)
-    return links.union(more.where(similar).select("a", "b"))
+    rows = rows.withColumn("own", block).withColumn("block", F.explode(F.array("own", F.col("own") - 1)))
+    pivot = F.min(F.when(F.col("own") == F.col("block"), F.col("id"))).over(Window.partitionBy("gram", "block"))
+    near = cut(rows.select(pivot.alias("a"), F.col("id").alias("b")).where("a != b").distinct())
+    side = lambda name: sets.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", *BITS)))
+    stars = cut(near.join(side("a"), "a").join(side("b"), "b").where(may_link(percent)).select("a", "b"))
+    similar = F.col("both") * 100 >= F.col("either") * percent
+    links = cut(compare(stars, texts_of(stars, sets, docs), n).where(similar).select("a", "b"))
+    around = near.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumnRenamed("a", "pivot")
+    around = around.select("pivot", "b", F.coalesce("linked", F.lit(False)).alias("linked_b")).join(side("b"), "b")
+    other = around.select(*(F.col(c).alias(c[:-1] + "a" if c != "pivot" else c) for c in around.columns))
+    pairs = other.join(around, "pivot").where((F.col("a") < F.col("b")) & ~(F.col("linked_a") & F.col("linked_b")) & may_link(percent))
+    pairs = cut(pairs.select("a", "b").distinct())
+    more = compare(pairs, texts_of(pairs, sets, docs), n).where(similar).select("a", "b")
+    return links.union(more)
 
 
 def similar_groups(
@@ -176,18 +184,16 @@ def similar_groups(
     """
     def describe(texts):
         own = ngram_sets(texts, n)
-        return [pa.array([len(s) for s in own], pa.int64()), pa.array([set_id(s) for s in own], pa.int64())]
+        return [pa.array([len(s) for s in own], pa.int64()), pa.array([set_id(s) for s in own], pa.int64()), *bitmaps(own)]
 
     docs = docs.select(column(docs, key).alias("key"), text_or_empty(docs, text).alias("text"))
-    described = cut(append_columns(docs, ["text"], describe, "size long, id long", keep=["key"]))
-    sets = described.where("size > 0").groupBy("id").agg(F.min("key").alias("key"), F.first("size").alias("size"))
+    described = cut(append_columns(docs, ["text"], describe, ", ".join(f"{c} long" for c in ("size", "id", *BITS)), keep=["key"]))
+    sets = described.where("size > 0").groupBy("id").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("size", *BITS)))
     index = index_rows(docs, "text", n, percent / 100, document_counts(docs, "text", n))
     every = Window.partitionBy("gram")
     index = index.withColumn("first", F.min("id").over(every)).withColumn("last", F.max("id").over(every))
     index = cut(index.where("first != last").select("gram", "size", "id"))
-    listed = sets.join(index.select("id").distinct(), "id").select("id", "key")
-    texts = cut(docs.join(listed, "key").select("id", "text"))
-    joined = components(links_between(sets, index, texts, n, percent))
+    joined = components(links_between(sets, index, docs, n, percent))
     least = joined.join(sets, joined["node"] == sets["id"]).groupBy("component").agg(F.min("key").alias("least"))
     found = joined.join(least, "component").select(F.col("node").alias("id"), "least")
     found = described.join(found, "id", "left").join(sets.select("id", F.col("key").alias("same")), "id", "left")

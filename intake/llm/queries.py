@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import decontamination, jaccard_join, packing, page_text, personal_data, quality, toxicity, vector_search
+from intake.llm import decontamination, jaccard_join, packing, page_text, personal_data, quality, repeated_text, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size of its set of 4-grams and the smallest document it is linked with at 85 %."""
     groups = jaccard_join.similar_groups(table(spark, data_dir, "documents"), n=4, percent=85)
     return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in passages of 200 bytes that occur more than once, and a digest of the rest."""
+    found = repeated_text.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -27,7 +27,7 @@ ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum())
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text array and the offsets of its rows; a null counts as the empty text."""
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(pa.scalar(b"", texts.type))
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     if offsets is None or not len(texts):
