@@ -159,7 +159,7 @@ def score(
     return append_columns(docs, [text, *metadata], make, "quality_score double", keep)
 
 
-def remove_low_quality(docs: DataFrame, machine: FactorisationMachine, threshold: float = 0.5, **options) -> DataFrame:
+def remove_low_quality(docs: DataFrame, machine: FactorisationMachine, threshold: float = 0.6, **options) -> DataFrame:
     """The documents that score at least ``threshold``, with their columns unchanged."""
     scored = score(docs, machine, **options)
     return scored.where(scored["quality_score"] >= threshold).select(*(column(scored, c) for c in docs.columns))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import decontamination, jaccard_join, packing, page_text, personal_data, quality, repeated_text, toxicity, vector_search
+from intake.llm import decontamination, jaccard_join, lm_scoring, packing, page_text, personal_data, quality, repeated_text, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +110,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by a model of the folds that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = lm_scoring.train(docs.where(remainder("doc_id", 5) != 1))
+    found = lm_scoring.score(docs, model)
+    return found.select(
+        "doc_id", (remainder("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
