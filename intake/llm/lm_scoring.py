@@ -195,7 +195,7 @@ class LanguageModel:
     ends: int
 
 
-def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 60_000) -> LanguageModel:
+def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 30_000) -> LanguageModel:
     """Count contexts, bytes and tokens over all of ``docs``.  A null text is an empty one.
 
     Contexts have up to ``depth`` bytes, at most 6.  One is kept while it holds at
