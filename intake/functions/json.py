@@ -32,11 +32,14 @@ def _col(c: Column | str) -> Column:
 def is_single_json_value(raw: Column | str) -> Column:
     """True when ``raw`` is one complete JSON value with no trailing text.
 
-    ``[raw,0]`` must be an array of exactly two elements: trailing text,
-    truncation, a stray ``]`` or a second value all change that count.
+    ``[raw,0]`` must be an array of exactly two elements, and ``{"a":raw,"z":0}``
+    an object with exactly these keys.  Trailing text can close one of the two
+    early, but not both.
     """
     raw = _col(raw)
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit(",0]"))) == 2, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), raw, F.lit(",0]"))) == 2
+    in_object = F.json_object_keys(F.concat(F.lit('{"a":'), raw, F.lit(',"z":0}'))) == F.array(F.lit("a"), F.lit("z"))
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def parse_strict(raw: Column | str, schema: str) -> Column:

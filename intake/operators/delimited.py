@@ -103,7 +103,6 @@ def parse_lines(
     reason = F.coalesce(*checks)
     if layout.error_prefix:
         reason = F.concat(F.lit(layout.error_prefix), reason)
-    reason = F.substring(reason, 1, 200 + len(layout.error_prefix))
 
     staged = staged.select(*keep, *piece_cols, reason.alias("_reason"))
     failed = F.col("_reason").isNotNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Iterable
 from urllib.parse import unquote
 
@@ -34,7 +35,8 @@ def first_line(spark: SparkSession, paths: str | Iterable[str]) -> str | None:
     """
     files = sorted(unquote(f) for f in text_scan(spark, paths).inputFiles())
     for f in files:
-        rows = spark.read.option("lineSep", "\n").text(f).limit(1).collect()
+        exactly = re.sub(r"([\\\[\]{}*?])", r"\\\1", f)
+        rows = spark.read.option("lineSep", "\n").text(exactly).limit(1).collect()
         if rows:
             return rows[0][0]
     return None

@@ -1,3 +1,4 @@
+import pytest
 import datetime
 
 
@@ -68,3 +69,13 @@ def test_salted_hot_keys_equal_plain_join(spark):
     salted = lookup_join(claims, lookup, "key", broadcast_limit_bytes=0, salt_buckets=4)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
     assert "explode" in salted._jdf.queryExecution().optimizedPlan().toString().lower() or salted.count() == plain.count()
+
+
+def test_lookup_join_past_the_broadcast_limit(spark):
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate([None, "a", "b", "z", None, *["a"] * 60])], "k string, n int")
+    lookup = spark.createDataFrame([("a", 1), ("a", 2), ("b", None), (None, 4), ("c", 5)], "k string, v int")
+    for how in ("left", "inner"):
+        small, large = (sorted(lookup_join(facts, lookup, "k", how, limit).collect(), key=str) for limit in (1 << 20, 0))
+        assert small == large
+    with pytest.raises(ValueError, match="full"):
+        lookup_join(facts, lookup, "k", "full")

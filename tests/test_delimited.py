@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from intake.functions.claim_line import parse_claim_line
 from intake.operators.claims import CLAIM_COLUMNS, parse_claims
-from intake.operators.delimited import parse_strict, parse_tolerant
+from intake.operators.delimited import FieldSpec, LineLayout, parse_lines, parse_strict, parse_tolerant
 from tests.conftest import lines_df
 
 
@@ -15,21 +15,29 @@ def claims(spark, lines):
     return [tuple(r) for r in parse_claims(lines_df(spark, lines)).select(*CLAIM_COLUMNS).collect()]
 
 
-def test_claim_examples(spark):
-    rows = claims(
-        spark,
-        [
-            "CLM001|12345|1234567890|99213|150.00|2024-01-15",
-            "CLM002|12346|1234567891|99214|275.50|2024-01-16",
-            "CLM003|12347|INVALID|99215|500.00|2024-01-17",
-            "CLM004|12348|1234567893|XXXXX|50.00|2024-01-18",
-            "CLM005|not_a_number|1234567894|99213|100.00|2024-01-19",
-        ],
-    )
-    assert rows[0] == ("CLM001", 12345, "1234567890", "99213", 150.0, "2024-01-15", None)
-    assert rows[2][-1] == "INVALID_NPI"
-    assert rows[3][-1] is None
-    assert rows[4] == ("_UNPARSEABLE", -1, None, None, 0.0, None, "PARSE_FAIL:INVALID_NUMBER:patient_id")
+SOUND = {"claim_id": "CLM00000700001", "patient_id": "88", "npi": "1900000017", "code": "K0801", "amount": "64.25", "date": "2025-03-09"}
+
+
+def claim(**changes):
+    """A sound claim line, made up for the tests, with some fields changed."""
+    return "|".join((SOUND | changes).values())
+
+
+def test_each_rule_alone(spark):
+    cases = {
+        claim(): None,
+        claim(npi="190000001"): "INVALID_NPI",
+        claim(code="K080"): "INVALID_PROCEDURE_CODE",
+        claim(amount="-0.01"): "NEGATIVE_AMOUNT",
+        claim(date="2025-02-31"): None,
+        claim(patient_id="eight"): "PARSE_FAIL:INVALID_NUMBER:patient_id",
+        claim(amount="64,25"): "PARSE_FAIL:INVALID_NUMBER:amount",
+        "claim_id|patient_id": "PARSE_FAIL:Expected 6 fields, got 2",
+    }
+    rows = claims(spark, list(cases))
+    assert [r[-1] for r in rows] == list(cases.values())
+    assert rows[0][:-1] == ("CLM00000700001", 88, "1900000017", "K0801", 64.25, "2025-03-09")
+    assert {r[:-1] for r in rows[5:]} == {("_UNPARSEABLE", -1, None, None, 0.0, None)}
 
 
 def test_claim_edges(spark):
@@ -94,17 +102,20 @@ def test_strict_roster(spark):
 
 
 def test_tolerant_payroll(spark):
-    lines = ["Ann,30,95000", "Bob,x,1", "Cy", "Di,40,pending", ",,", "Ed,3000000000,1", "Fa,1_000,1", "Gi,7.0,1",
-             "Hu,20,1.5d", "Io,20,-Infinity", "Jo,20,$95000", ""]
-    rows = [tuple(r) for r in parse_tolerant(lines_df(spark, lines)).collect()]
-    assert rows[0] == ("Ann", 30, 95000.0, None)
-    assert rows[1] == (None, None, None, "INVALID_NUMBER:age")
-    assert rows[2] == (None, None, None, "Expected 3 fields, got 1")
-    assert rows[3][-1] == "INVALID_NUMBER:salary"
-    assert rows[4] == (None, None, None, None)
-    assert [r[-1] for r in rows[5:8]] == ["INVALID_NUMBER:age"] * 3
-    assert rows[8][-1] == "INVALID_NUMBER:salary"
-    assert rows[9] == ("Io", 20, float("-inf"), None)
-    assert rows[10][-1] == "INVALID_NUMBER:salary"
-    assert rows[11][-1] == "Expected 3 fields, got 1"
-    assert len(rows) == len(lines)
+    """Made up for the test: one sound age and salary, each in turn beside a doubtful other."""
+    numbers = {"52": 52, "": None, " 19\t": 19}
+    not_ages = ["fifty", "2147483648", "5_2", "52.0", "٥٢"]
+    salaries = {"7200.5": 7200.5, "": None, "8e3": 8000.0, "-Infinity": float("-inf")}
+    not_salaries = ["unknown", "7.5d", "€7200", "7k", "0x1C20"]
+    lines = [f"Noor,{a},7200.5" for a in (*numbers, *not_ages)] + [f"Noor,52,{x}" for x in (*salaries, *not_salaries)] + ["Noor", "Noor,52"]
+    failed = lambda reason: (None, None, None, reason)
+    want = [("Noor", a, 7200.5, None) for a in numbers.values()] + [failed("INVALID_NUMBER:age")] * len(not_ages)
+    want += [("Noor", 52, x, None) for x in salaries.values()] + [failed("INVALID_NUMBER:salary")] * len(not_salaries)
+    want += [failed("Expected 3 fields, got 1"), failed("Expected 3 fields, got 2")]
+    assert [tuple(r) for r in parse_tolerant(lines_df(spark, lines)).collect()] == want
+
+
+def test_long_field_names_are_reported_whole(spark):
+    name = "n" * 400
+    row = parse_lines(lines_df(spark, ["x"]), LineLayout((FieldSpec(name, "int"),))).first()
+    assert row["_parse_error"] == f"INVALID_NUMBER:{name}"

@@ -25,19 +25,24 @@ def table(prefix="t"):
 def registry(spark):
     name = table("reg")
     spark.createDataFrame(
-        [("1234567890", "Clinic A", "Cardiology"), ("1234567890", "Clinic A2", "Cardiology"), ("1234567891", "B", None)],
+        [("1900000017", "Clinic A", "Cardiology"), ("1900000017", "Clinic A2", "Cardiology"), ("1900000025", "B", None)],
         "npi string, name string, specialty string",
     ).write.saveAsTable(name)
     return name
 
 
+def claim(number, patient="41", npi="1900000017", code="K0801", amount="12.75", date="2025-04-02"):
+    """A claim line made up for the tests."""
+    return f"CLM{number:011d}|{patient}|{npi}|{code}|{amount}|{date}"
+
+
 def test_claims_job(spark, scratch):
     folder = write_files(
         os.path.join(scratch, uuid.uuid4().hex),
         {
-            "a.psv": [HEADER, "CLM1|1|1234567890|99213|150.00|2024-01-15", "CLM2|2|1234567891|99214|275.50|2024-02-30"],
-            "b.psv": [HEADER, "CLM3|3|INVALID|99215|500.00|2024-01-17", "CLM4|x|1234567894|99213|100.00|2024-01-19", ""],
-            "c.psv": [HEADER.upper(), "CLM5|5||XXXXX|50.00|2024-01-18"],
+            "a[1].psv": [HEADER, claim(1), claim(2, npi="1900000025", date="2025-04-31")],
+            "b.psv": [HEADER, claim(3, code="k08"), claim(4, patient="?"), ""],
+            "c.psv": [HEADER.upper(), claim(5, npi="")],
         },
     )
     out = table("claims")
@@ -48,7 +53,7 @@ def test_claims_job(spark, scratch):
     assert valid.count() == 4
     assert valid.filter(F.col("service_date_parsed").isNull()).count() == 1
     errors = spark.table(f"{out}_errors")
-    assert errors.columns == valid.columns and errors.count() == 4
+    assert errors.columns == valid.columns and errors.count() == 5
     assert valid.select("_ingested_at").union(errors.select("_ingested_at")).distinct().count() == 1
     assert {r._source_file for r in valid.collect()} == {folder}
     assert not spark.catalog.isCached(out)
@@ -57,16 +62,15 @@ def test_claims_job(spark, scratch):
 def test_claims_job_without_cache_matches(spark, scratch):
     folder = write_files(
         os.path.join(scratch, uuid.uuid4().hex),
-        {"a.psv": [HEADER, "CLM1|1|1234567890|99213|150.00|2024-01-15", "CLM2|x|1|2|3|2024-01-16", ""],
-         "b.psv": ["CLM3|3|1234567891|99214|-1|2024-02-01"]},
+        {"a.psv": [HEADER, claim(1), claim(2, patient="?"), ""], "b.psv": [claim(3, npi="1900000025", amount="-2")]},
     )
     reg = registry(spark)
     cached, plain = table("claims"), table("claims")
     a = run_claims_ingest(spark, folder, cached, reg)
-    b = run_claims_ingest(spark, folder, plain, reg, persist=False)
+    b = run_claims_ingest(spark, (f"{folder}/{f}" for f in ("a.psv", "b.psv")), plain, reg, persist=False)
     assert {k: v for k, v in a.items() if k != "output_table"} == {k: v for k, v in b.items() if k != "output_table"}
     assert a["total_records"] == 4 and a["error_records"] == 3
-    drop = ["_ingested_at"]
+    drop = ["_ingested_at", "_source_file"]
     for suffix in ("", "_errors"):
         x = spark.table(cached + suffix).drop(*drop)
         y = spark.table(plain + suffix).drop(*drop)
@@ -74,8 +78,8 @@ def test_claims_job_without_cache_matches(spark, scratch):
 
 
 def test_claims_job_skew_path_matches(spark, scratch):
-    hot = [f"CLM{i}|{i}|1234567890|99213|{i}.00|2024-01-15" for i in range(60)]
-    folder = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": [HEADER] + hot + ["CLM9|9|1234567891|99213|1|x", "bad"]})
+    hot = [f"CLM{i}|{i}|1900000017|99213|{i}.00|2024-01-15" for i in range(60)]
+    folder = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": [HEADER] + hot + ["CLM9|9|1900000025|99213|1|x", "bad"]})
     reg = registry(spark)
     fast, split = table("claims"), table("claims")
     a = run_claims_ingest(spark, folder, fast, reg)
@@ -89,7 +93,7 @@ def test_claims_job_empty_and_clean(spark, scratch):
     empty = write_files(os.path.join(scratch, uuid.uuid4().hex), {"e.psv": []})
     out = table("claims")
     assert run_claims_ingest(spark, empty, out)["total_records"] == 0
-    clean = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": ["CLM1|1|1234567890|99213|1.00|2024-01-15"]})
+    clean = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": ["CLM1|1|1900000017|99213|1.00|2024-01-15"]})
     out2 = table("claims")
     assert run_claims_ingest(spark, clean, out2)["error_records"] == 0
     assert not spark.catalog.tableExists(f"{out2}_errors")
@@ -98,7 +102,7 @@ def test_claims_job_empty_and_clean(spark, scratch):
 def test_header_only_from_first_file(spark, scratch):
     folder = write_files(
         os.path.join(scratch, uuid.uuid4().hex),
-        {"a.psv": ["CLM1|1|1234567890|99213|1.00|2024-01-15"], "b.psv": [HEADER, "CLM2|2|1234567890|99213|1.00|2024-01-15"]},
+        {"a.psv": ["CLM1|1|1900000017|99213|1.00|2024-01-15"], "b.psv": [HEADER, "CLM2|2|1900000017|99213|1.00|2024-01-15"]},
     )
     out = table("claims")
     r = run_claims_ingest(spark, folder, out)
@@ -107,7 +111,7 @@ def test_header_only_from_first_file(spark, scratch):
 
 
 def test_rerun_appends(spark, scratch):
-    folder = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": [HEADER, "CLM1|1|1234567890|99213|1.00|2024-01-15", "bad"]})
+    folder = write_files(os.path.join(scratch, uuid.uuid4().hex), {"a.psv": [HEADER, "CLM1|1|1900000017|99213|1.00|2024-01-15", "bad"]})
     out = table("claims")
     first = run_claims_ingest(spark, folder, out)
     second = run_claims_ingest(spark, folder, out)

@@ -4,10 +4,10 @@ from intake.operators.json_ops import decode_messages, extract_paths, flatten_ev
 
 # Documents made up for the test, covering malformed and mistyped cases.
 DOCS = [
-    '{"id":1,"event":"click","user":{"name":"alice"},"tags":["a"]}',
-    '{"id":2,"event":"view"}',
-    "not json",
-    '{"id":3,"event":"buy","user":{"name":"bob","tier":"gold"},"tags":["a","b"]}',
+    '{"tags":["north"],"user":{"name":"u71"},"event":"renewal","id":905}',
+    '{"event":"reminder","id":906}',
+    '{"id":907,"event":',
+    '{"id":908,"user":{"tier":"plus","name":"u72"},"event":"upgrade","tags":["north","annual"]}',
     '{"user":null,"tags":null}',
     "[1]",
     '{"user":5}',
@@ -22,6 +22,7 @@ DOCS = [
     '{"tags":["a",1,null]}',
     '{"id":1}]',
     '  {"event":"\\u00e9\\"q"}  ',
+    '{"id":909},{"id":910}]',
 ]
 
 
@@ -31,13 +32,13 @@ def _df(spark):
 
 def test_flatten_tolerant(spark):
     rows = {r.feed_offset: r for r in flatten_events(_df(spark), keep=("feed_offset",)).collect()}
-    assert tuple(rows[0])[:7] == (0, 1, "click", "alice", None, 1, None)
+    assert tuple(rows[0])[:7] == (0, 905, "renewal", "u71", None, 1, None)
     assert rows[1].tag_count == 0 and rows[1]._error is None
     assert tuple(rows[2])[:7] == (2, None, "_PARSE_ERROR", None, None, 0, "MALFORMED_JSON")
     assert rows[4]._error is None and rows[4].tag_count == 0
     expected = {5: "MALFORMED_JSON", 6: "INVALID_TYPE:user", 7: "INVALID_TYPE:tags", 8: "INVALID_NUMBER:id",
                 9: "MALFORMED_JSON", 10: "MALFORMED_JSON", 11: "MALFORMED_JSON", 13: "INVALID_TYPE:event",
-                14: "INVALID_NUMBER:id", 16: "MALFORMED_JSON"}
+                14: "INVALID_NUMBER:id", 16: "MALFORMED_JSON", 18: "MALFORMED_JSON"}
     for k, err in expected.items():
         assert rows[k]._error == err, k
     assert rows[12].id == 2 and rows[12]._error is None
@@ -47,12 +48,12 @@ def test_flatten_tolerant(spark):
 
 def test_parse_schema_nulls_wrong_types(spark):
     rows = {r.feed_offset: r for r in parse_events(_df(spark), keep=("feed_offset",)).collect()}
-    assert rows[3].user.tier == "gold" and rows[3].tags == ["a", "b"]
+    assert rows[3].user.tier == "plus" and rows[3].tags == ["north", "annual"]
     assert rows[8].id is None
     assert rows[13].event is None
     assert rows[15].tags == ["a", None, None]
     assert rows[6].user is None
-    for k in (2, 5, 9, 10, 11, 16):
+    for k in (2, 5, 9, 10, 11, 16, 18):
         assert (rows[k].id, rows[k].event, rows[k].user, rows[k].tags) == (None, None, None, None)
 
 
