@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from intake.llm.batches import column, text_or_empty
 
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-_encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
 def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:

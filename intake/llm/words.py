@@ -45,19 +45,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_powers: list[np.ndarray] = []
+class _Tables(dict):
+    """Tables that each process makes for itself: they are not sent along with the functions that use them."""
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_powers = _Tables()
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers modulo 2**64 of an odd base, and of its inverse."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, PIECE_BYTES + 1)
-        _powers[:] = []
+    if len(_powers.get(_BASE, ())) < n:
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            table = np.full(size, base, np.uint64)
+            table = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
             table[0] = 1
-            _powers.append(np.multiply.accumulate(table))
-    return _powers[0], _powers[1]
+            _powers[base] = np.multiply.accumulate(table)
+    return tuple(_powers.values())
 
 
 def _piece_end(data: np.ndarray, rows: np.ndarray, classes: np.ndarray, at: int) -> int:
