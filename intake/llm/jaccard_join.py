@@ -161,10 +161,12 @@ def links_between(sets: DataFrame, rows: DataFrame, docs: DataFrame, n: int, per
     stars = cut(near.join(side("a"), "a").join(side("b"), "b").where(may_link(percent)).select("a", "b"))
     similar = F.col("both") * 100 >= F.col("either") * percent
     links = cut(compare(stars, texts_of(stars, sets, docs), n).where(similar).select("a", "b"))
-    around = near.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumnRenamed("a", "pivot")
-    around = around.select("pivot", "b", F.coalesce("linked", F.lit(False)).alias("linked_b")).join(side("b"), "b")
+    # Sets that these links connect already, by whatever way, need no comparison with each other.
+    joined = components(links).select(F.col("node").alias("b"), "component")
+    around = near.withColumnRenamed("a", "pivot").join(joined, "b", "left")
+    around = around.select("pivot", "b", F.coalesce("component", "b").alias("in_b")).join(side("b"), "b")
     other = around.select(*(F.col(c).alias(c[:-1] + "a" if c != "pivot" else c) for c in around.columns))
-    pairs = other.join(around, "pivot").where((F.col("a") < F.col("b")) & ~(F.col("linked_a") & F.col("linked_b")) & may_link(percent))
+    pairs = other.join(around, "pivot").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & may_link(percent))
     pairs = cut(pairs.select("a", "b").distinct())
     more = compare(pairs, texts_of(pairs, sets, docs), n).where(similar).select("a", "b")
     return links.union(more)
