@@ -6,7 +6,7 @@ a string.  These helpers add the missing strictness without leaving the JVM:
 
 * :func:`is_json_object` accepts exactly one JSON object with nothing but white
   space around it, double-quoted strings only;
-* typed fields are read as VARIANT and checked with :func:`json_family`, so a
+* typed fields are read as VARIANT and checked for their type, so a
   value of the wrong JSON type is recognised instead of coerced.
 """
 
@@ -59,25 +59,44 @@ def is_json_object(raw: Column | str, parsed: Column) -> Column:
     )
 
 
-def json_family(v: Column) -> Column:
-    """The JSON type family of a VARIANT value.
+def is_strict_document(raw: Column | str) -> Column:
+    """``raw`` is exactly one strict JSON object, whatever its fields are."""
+    return is_json_object(raw, parse_strict(raw, f"{CORRUPT} STRING"))
 
-    integer, fractional, string, boolean, array, object or null; SQL NULL for an
-    absent value.  Integers beyond 64 bits are stored as DECIMAL(p,0) and count
-    as integer.
+
+def with_plain_scalars(raw: Column | str) -> Column:
+    """The document with each string value replaced by ``"s"`` and each number put in quotes as written.
+
+    Spark's JSON functions return strings without their quotes and rewrite
+    numbers (``1.50`` as ``1.5``).  On this text they tell strings from other
+    values and leave numbers alone.  Escaped quotes and backslashes in keys
+    become underscores.
     """
-    t = F.schema_of_variant(v)
+    # Without escaped quotes, every second piece between quotes is a string's content.
+    pieces = F.split(F.regexp_replace(_col(raw), r'\\["\\]', "__"), '"', -1)
+    pairs = F.arrays_zip(pieces, F.slice(pieces, F.lit(2), F.size(pieces)))
+
+    def plain(pair: Column, i: Column) -> Column:
+        piece, following = pair.getField("0"), pair.getField("1")
+        return (
+            F.when(i % 2 == 0, F.regexp_replace(piece, r"-?[0-9][0-9.eE+-]*", '"$0"'))
+            .when(following.rlike(r"^[ \t\n\r]*:"), piece)
+            .otherwise("s")
+        )
+
+    return F.array_join(F.transform(pairs, plain), '"')
+
+
+def plain_family(text: Column) -> Column:
+    """The JSON type family of a value read as text from :func:`with_plain_scalars`."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", "null")
-        .when(t == "BIGINT", "integer")
-        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fractional")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t.startswith("OBJECT"), "object")
-        .otherwise(F.lower(t))
+        F.when(text.isNull(), "null")
+        .when(text == "s", "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.rlike("[.eE]"), "fractional")
+        .otherwise("integer")
     )
 
 

@@ -31,12 +31,14 @@ class FieldSpec:
 
     ``kind`` is string, int, bigint or double.  ``blank`` says what an empty
     piece becomes: ``"keep"`` (the empty string), ``"null"`` or ``"fail"``
-    (the line fails with ``INVALID_NUMBER:<name>``).
+    (the line fails with ``INVALID_NUMBER:<name>``).  ``required`` makes a kept
+    string column NOT NULL.
     """
 
     name: str
     kind: str = "string"
     blank: str = "null"
+    required: bool = False
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,8 @@ def parse_lines(
             )
         else:
             value = F.when(~failed, values[spec.name])
-        out.append(value.cast(sql_type).alias(spec.name))
+        value = value.cast(sql_type)
+        out.append((F.coalesce(value, F.lit("")) if spec.required else value).alias(spec.name))
     if layout.error_column:
         out.append(F.col("_reason").alias(layout.error_column))
     return staged.select(*keep, F.inline(F.array(F.struct(*out))))
@@ -128,7 +131,7 @@ def parse_lines(
 
 ROSTER_LAYOUT = LineLayout(
     fields=(
-        FieldSpec("name", "string", "keep"),
+        FieldSpec("name", "string", "keep", required=True),
         FieldSpec("age", "int", "null"),
         FieldSpec("dept", "string", "keep"),
     ),

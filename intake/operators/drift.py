@@ -3,7 +3,7 @@
 For each delivery batch, every top-level field of every counted document is
 classified by JSON family and counted; expected fields no counted document has
 are reported as ``absent``.  A document counts when it is one strict JSON
-object without repeated keys.  The feed is scanned and parsed once; the
+object that repeats none of its own keys.  The feed is scanned once; the
 grouped aggregate combines map-side, and the per-batch steps run on its small
 result, so no document list reaches the driver and no batch is materialised in
 one task.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from intake.functions.json import JSON_OBJECT_START, is_single_json_value, json_family
+from intake.functions.json import is_strict_document, plain_family, with_plain_scalars
 
 # The expected event document: field -> JSON family.
 EXPECTED_EVENT_FIELDS: dict[str, str] = {"id": "integer", "event": "string", "user": "object", "tags": "array"}
@@ -36,30 +36,28 @@ def schema_drift(
     batch: str = "batch_id",
     expected_fields: dict[str, str] = EXPECTED_EVENT_FIELDS,
 ) -> DataFrame:
-    """One scan and one parse: every document emits one row per top-level field
+    """One scan: every document emits one row per top-level field
     plus a marker row saying whether it was counted; a single grouped aggregate
     gives the observed (field, family) counts and the per-batch document counts,
     and the absent expected fields are derived from that small result."""
-    # try_parse_json rejects malformed text, single quotes and repeated keys; the
-    # length check rejects trailing text, which it would accept.
     r = F.col(raw)
-    whole_object = r.rlike(JSON_OBJECT_START) & is_single_json_value(r)
-    fields = F.try_variant_get(F.when(whole_object, F.try_parse_json(r)), "$", "map<string, variant>")
-    counted = fields.isNotNull()
-    # Position 0 of each document's list is a marker row (counted or skipped);
-    # the document's top-level fields follow.  A NULL field name marks it, so it
-    # cannot clash with any real key.
-    marker = F.struct(F.lit("").alias("key"), F.parse_json(F.lit("null")).alias("value"))
-    entries = F.concat(F.array(marker), F.map_entries(F.coalesce(fields, F.create_map().cast("map<string, variant>"))))
-    exploded = df.select(F.col(batch).alias("batch_id"), counted.alias("_counted"), F.posexplode(entries).alias("_pos", "_e"))
+    docs = df.select(F.col(batch).alias("batch_id"), r.alias("_raw"), F.when(is_strict_document(r), F.json_object_keys(r)).alias("_keys"))
+    counted = F.size("_keys") == F.size(F.array_distinct("_keys"))
+    docs = docs.select("batch_id", "_raw", F.when(counted, F.col("_keys")).alias("_keys"))
+    texts = F.from_json(F.when(F.col("_keys").isNotNull(), with_plain_scalars("_raw")), "map<string, string>")
+    docs = docs.select("batch_id", "_keys", F.map_values(texts).alias("_texts"))
+    # Each document's list starts with a marker row (counted or skipped), whose
+    # position tells it from a field.
+    marker = F.struct(F.lit("").alias("_keys"), F.when(F.col("_keys").isNotNull(), "counted").otherwise("skipped").alias("_texts"))
+    fields = F.when(F.col("_keys").isNotNull(), F.arrays_zip("_keys", "_texts"))
+    entries = F.concat(F.array(marker), F.coalesce(fields, F.slice(F.array(marker), 1, 0)))
+    exploded = docs.select("batch_id", F.posexplode(entries).alias("_pos", "_e"))
     is_marker = F.col("_pos") == 0
     agg = (
         exploded.select(
             "batch_id",
-            F.when(~is_marker, F.col("_e.key")).alias("field"),
-            F.when(is_marker, F.when(F.col("_counted"), "counted").otherwise("skipped"))
-            .otherwise(json_family(F.col("_e.value")))
-            .alias("family"),
+            F.when(~is_marker, F.col("_e._keys")).alias("field"),
+            F.when(is_marker, F.col("_e._texts")).otherwise(plain_family(F.col("_e._texts"))).alias("family"),
         )
         .groupBy("batch_id", "field", "family")
         .agg(F.count(F.lit(1)).alias("documents"))

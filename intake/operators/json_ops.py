@@ -26,26 +26,35 @@ from intake.functions.json import (
     is_present,
     is_json_string,
     is_single_json_value,
+    is_strict_document,
     member,
     parse_strict,
     utf8_text,
+    with_plain_scalars,
 )
 
 # The event document: {"id": int, "event": str, "user": {"name": str, "tier": str}, "tags": [str]}.
-EVENT_SCHEMA = "id BIGINT, event STRING, user STRUCT<name: STRING, tier: STRING>, tags ARRAY<STRING>"
-_EVENT_FIELDS = "id VARIANT, event VARIANT, user VARIANT, tags VARIANT, " + f"{CORRUPT} STRING"
+_EVENT_FIELDS = f"id VARIANT, event VARIANT, user VARIANT, tags VARIANT, {CORRUPT} STRING"
+# A VARIANT takes no object that repeats a key; a struct takes the key's last value.
+_EVENT_FIELDS_REPEATED = _EVENT_FIELDS.replace("user VARIANT", "user STRUCT<name: VARIANT, tier: VARIANT>")
 
 
 def _event_fields(df: DataFrame, raw: str, keep: Sequence[str]) -> DataFrame:
-    parsed = parse_strict(F.col(raw), _EVENT_FIELDS)
-    return df.select(*keep, F.col(raw), parsed.alias("_p")).select(
+    """``_ok`` (one strict JSON object), its fields, and whether ``user`` is an object or of a wrong type."""
+    parsed = df.select(*keep, F.col(raw), parse_strict(F.col(raw), _EVENT_FIELDS).alias("_p"))
+    again = F.when(F.col(f"_p.{CORRUPT}").isNotNull(), parse_strict(F.col(raw), _EVENT_FIELDS_REPEATED))
+    parsed = parsed.select(*keep, F.col(raw), "_p", again.alias("_r"))
+    repeated = F.col("_r.user").isNotNull() & F.col(f"_r.{CORRUPT}").isNull()
+    pick = lambda name: F.when(repeated, F.col(f"_r.{name}")).otherwise(F.col(f"_p.{name}"))
+    user = F.col("_p.user")
+    return parsed.select(
         *keep,
         F.col(raw),
-        is_json_object(F.col(raw), F.col("_p")).alias("_ok"),
-        F.col("_p.id").alias("_id"),
-        F.col("_p.event").alias("_event"),
-        F.col("_p.user").alias("_user"),
-        F.col("_p.tags").alias("_tags"),
+        F.when(repeated, is_json_object(F.col(raw), F.col("_r"))).otherwise(is_json_object(F.col(raw), F.col("_p"))).alias("_ok"),
+        *(pick(name).alias(f"_{name}") for name in ("id", "event", "tags")),
+        (repeated | F.coalesce(is_object(user), F.lit(False))).alias("_has_user"),
+        (~repeated & is_present(user) & ~is_object(user)).alias("_bad_user"),
+        *(F.when(repeated, F.col(f"_r.user.{key}")).otherwise(member(user, key)).alias(f"_{key}") for key in ("name", "tier")),
     )
 
 
@@ -61,14 +70,7 @@ def parse_events(df: DataFrame, raw: str = "raw", keep: Sequence[str] = ()) -> D
     """
     f = _event_fields(df, raw, keep)
     ok = F.col("_ok")
-    user = F.col("_user")
-    user_struct = F.when(
-        is_object(user),
-        F.struct(
-            as_string(member(user, "name")).alias("name"),
-            as_string(member(user, "tier")).alias("tier"),
-        ),
-    )
+    user_struct = F.when(F.col("_has_user"), F.struct(*(as_string(F.col(f"_{key}")).alias(key) for key in ("name", "tier"))))
     return f.select(
         *keep,
         F.when(ok, as_int64(F.col("_id"))).alias("id"),
@@ -102,23 +104,23 @@ def flatten_events(df: DataFrame, raw: str = "raw", keep: Sequence[str] = ()) ->
     ``(NULL, '_PARSE_ERROR', NULL, NULL, 0, reason)``.
     """
     f = _event_fields(df, raw, keep)
-    i, e, u, t = F.col("_id"), F.col("_event"), F.col("_user"), F.col("_tags")
+    i, e, t = F.col("_id"), F.col("_event"), F.col("_tags")
     tags = as_array(t)
     reason = (
         F.when(~F.col("_ok"), "MALFORMED_JSON")
         .when(is_present(i) & ~is_json_int64(i), "INVALID_NUMBER:id")
         .when(is_present(e) & ~is_json_string(e), "INVALID_TYPE:event")
-        .when(is_present(u) & ~is_object(u), "INVALID_TYPE:user")
+        .when(F.col("_bad_user"), "INVALID_TYPE:user")
         .when(is_present(t) & tags.isNull(), "INVALID_TYPE:tags")
     )
-    staged = f.select(*keep, F.col(raw), "_id", "_event", "_user", "_tags", reason.alias("_error"))
+    staged = f.select(*keep, F.col(raw), "_id", "_event", "_name", "_tier", "_tags", reason.alias("_error"))
     bad = F.col("_error").isNotNull()
     return staged.select(
         *keep,
         F.when(~bad, as_int64(F.col("_id"))).alias("id"),
         F.when(bad, F.lit("_PARSE_ERROR")).otherwise(as_string(F.col("_event"))).alias("event"),
-        F.when(~bad, as_string(member(F.col("_user"), "name"))).alias("user_name"),
-        F.when(~bad, as_string(member(F.col("_user"), "tier"))).alias("user_tier"),
+        F.when(~bad, as_string(F.col("_name"))).alias("user_name"),
+        F.when(~bad, as_string(F.col("_tier"))).alias("user_tier"),
         F.when(bad, F.lit(0))
         .otherwise(F.coalesce(F.size(as_array(F.col("_tags"))), F.lit(0)))
         .cast("bigint")
@@ -140,26 +142,35 @@ TRACKING_PATHS = {
 def extract_paths(df: DataFrame, raw: str, paths: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Values at JSON paths, as text; all NULL unless the document is one strict JSON object.
 
-    Strings come back decoded, numbers and booleans as JSON text, objects and
+    Strings come back decoded, numbers and booleans as written, objects and
     arrays as compact JSON.  A missing key, a JSON null or a non-object on the
     way gives NULL.
     """
-    parsed = parse_strict(F.col(raw), f"{CORRUPT} STRING")
-    ok = is_json_object(F.col(raw), parsed)
-    return df.select(*keep, *[F.when(ok, F.get_json_object(F.col(raw), p)).alias(c) for c, p in paths.items()])
+    docs = df.select(*keep, F.when(is_strict_document(raw), F.col(raw)).alias("_doc"))
+    found = docs.select(*keep, "_doc", *(F.get_json_object("_doc", p).alias(c) for c, p in paths.items()))
+
+    def as_written(name: str, path: str) -> Column:
+        # Only these texts can differ from the number in the document; "s" means that it was a string.
+        rewritten = F.col(name).rlike(r"^(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|\"?-?Infinity\"?)$")
+        number = F.when(rewritten, F.get_json_object(with_plain_scalars("_doc"), path))
+        return F.when(number != "s", number).otherwise(F.col(name)).alias(name)
+
+    return found.select(*keep, *(as_written(c, p) for c, p in paths.items()))
 
 
 # Message payload: {"user_id": int, "action": str, "amount": number or text}.
-MESSAGE_SCHEMA = "user_id BIGINT, action STRING, amount STRING"
 _MESSAGE_FIELDS = f"user_id VARIANT, action VARIANT, amount STRING, {CORRUPT} STRING"
 
 
-def decode_messages(df: DataFrame, keep: Sequence[str] = (), key: str = "key", value: str = "value") -> DataFrame:
+def decode_messages(
+    df: DataFrame, keep: Sequence[str] = (), key: str = "key", value: str = "value", bad_column: str | None = None
+) -> DataFrame:
     """Binary key/value messages to ``message_key`` and typed payload columns.
 
     Bytes are decoded as UTF-8 with U+FFFD for invalid sequences.  ``amount``
     keeps a string as given, an integer as its digits and a fractional number
-    as the shortest text of its double value.
+    as the shortest text of its double value.  ``bad_column`` adds a boolean
+    column of that name: the value is not one strict JSON object.
     """
     text = utf8_text(F.col(value))
     staged = df.select(*keep, utf8_text(F.col(key)).alias("message_key"), text.alias("_text"))
@@ -172,10 +183,13 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = (), key: str = "key", v
         F.when(ok, as_int64(F.col("_p.user_id"))).alias("user_id"),
         F.when(ok, as_string(F.col("_p.action"))).alias("action"),
         F.when(ok, F.col("_p.amount")).alias("amount"),
+        *([(~ok).alias(bad_column)] if bad_column else []),
     )
 
 
-_DECIMAL = re.compile(r"DECIMAL\(\d+,\s*\d+\)")
+# Field names, in backticks or before a colon, and the types to replace.
+_NAME_OR_TYPE = re.compile(r"(?P<name>`(?:[^`]|``)*`|\w+(?=:))|OBJECT(?=<)|\bVOID\b|\bVARIANT\b|DECIMAL\(\d+,\s*\d+\)")
+_SPARK_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
 
 
 def variant_schema_to_ddl(schema: str) -> str:
@@ -184,8 +198,7 @@ def variant_schema_to_ddl(schema: str) -> str:
     Objects become structs, decimals doubles, and JSON nulls and mixed-type
     fields strings (holding the JSON text), as the JSON reader infers them.
     """
-    out = schema.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING").replace("VARIANT", "STRING")
-    return _DECIMAL.sub("DOUBLE", out)
+    return _NAME_OR_TYPE.sub(lambda m: m[0] if m["name"] else _SPARK_TYPES.get(m[0], "DOUBLE"), schema)
 
 
 def infer_json(df: DataFrame, raw: str = "raw", keep: Sequence[str] = (), corrupt_column: str = "_corrupt_record") -> DataFrame:
@@ -202,8 +215,7 @@ def infer_json(df: DataFrame, raw: str = "raw", keep: Sequence[str] = (), corrup
     stats = df.select(v.alias("v")).agg(
         F.schema_of_variant_agg("v").alias("schema"), F.count_if(F.col("v").isNull()).alias("bad")
     ).first()
-    probe = parse_strict(r, f"{CORRUPT} STRING")
-    ok = is_json_object(r, probe)
+    ok = is_strict_document(r)
     schema = stats["schema"]
     if schema is None or not schema.startswith("OBJECT<") or schema == "OBJECT<>":
         fields = ""

@@ -7,6 +7,11 @@ reads the whole tables.  ``claim_text`` holds one row per line of a claim file
 
 from __future__ import annotations
 
+import uuid
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from intake.operators.claims import (
@@ -21,9 +26,10 @@ from intake.operators.columns import add_amount_tier, add_audit_columns, add_ser
 from intake.operators.enrich import enrich_claims
 from intake.operators.quality import split_valid_errors
 from intake.operators import reports
-from intake.operators.user_code import grouped_map as run_grouped, map_records as run_per_record, same_group
+from intake.operators.user_code import grouped_map as run_grouped, grouped_tables, map_records as run_per_record, same_group
 from intake.functions.claim_line import parse_claim_line
 from intake.functions.text import UNICODE_WHITESPACE as _WS
+from intake.sinks.tables import append_table
 from intake.sources.tables import provider_lookup, read_table
 
 
@@ -52,9 +58,22 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_rule_check(claims_parse(spark, data_dir))
 
 
+def write_valid_and_errors(claims: DataFrame, output_table: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Append the valid claims to ``output_table`` and those with an error to
+    ``<output_table>_errors``, both from one parse, and return the two tables."""
+    claims = claims.persist(StorageLevel.MEMORY_AND_DISK)
+    names = (output_table, f"{output_table}_errors")
+    try:
+        for side, name in zip(split_valid_errors(claims), names):
+            append_table(side, name, (), fmt)
+    finally:
+        claims.unpersist()
+    return tuple(claims.sparkSession.table(name) for name in names)
+
+
 def split_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean side of the valid / error split."""
-    return split_valid_errors(claims_parse(spark, data_dir))[0]
+    """The clean side of the valid / error split; the error side goes to a table of its own."""
+    return write_valid_and_errors(claims_parse(spark, data_dir), f"claims_split_{uuid.uuid4().hex[:12]}")[0]
 
 
 def split_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +168,35 @@ def grouped_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_grouped(claims_parse(spark, data_dir), "provider_npi", same_group)
 
 
+RUNNING_TOTALS_SCHEMA = (
+    "file_name STRING, line_no BIGINT, patient_id BIGINT, claim_id STRING, service_date_parsed DATE, "
+    "amount DOUBLE, claim_number BIGINT, running_amount DOUBLE"
+)
+
+
+def running_totals(claims: pa.Table) -> pa.Table:
+    """One patient's claims by service date (none last), file and line, each with the amount billed so far."""
+    order = [(c, "ascending") for c in ("service_date_parsed", "file_name", "line_no")]
+    claims = claims.sort_by(order)
+    billed = np.cumsum(claims["amount"].fill_null(0.0).to_numpy())
+    return claims.append_column("claim_number", pa.array(range(1, len(claims) + 1), pa.int64())).append_column("running_amount", pa.array(billed, pa.float64()))
+
+
+def patient_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid claim with its number among its patient's claims and their total so far."""
+    claims = add_service_date(_parsed_with_files(spark, data_dir)).where("_parse_errors IS NULL")
+    columns = ["file_name", "line_no", "patient_id", "claim_id", "service_date_parsed", "amount"]
+    return grouped_tables(claims.select(*columns), "patient_id", running_totals, RUNNING_TOTALS_SCHEMA)
+
+
+# Independent SQL (DuckDB dialect) for the running totals, over rows of typed valid claims.
+RUNNING_TOTALS_SQL = """
+SELECT file_name, line_no, patient_id, claim_id, service_date_parsed, amount,
+       row_number() OVER w AS claim_number, sum(amount) OVER (w ROWS UNBOUNDED PRECEDING) AS running_amount
+FROM valid_claims WINDOW w AS (PARTITION BY patient_id ORDER BY service_date_parsed NULLS LAST, file_name, line_no)
+"""
+
+
 # Independent SQL (DuckDB dialect) stating what the claim queries return, over
 # views named after the tables.  It parses the lines independently of the
 # Spark expressions above and is used to test them.

@@ -14,12 +14,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intake.functions.event_record import flat_events
 from intake.operators import json_ops
 from intake.operators.drift import schema_drift as drift_report
+from intake.operators.enrich import lookup_join
+from intake.operators.user_code import map_partitions as run_partitions
 from intake.sinks.tables import append_table
 from intake.sources.tables import read_table
 
 FLAT_COLUMNS = ["feed_offset", "id", "event", "user_name", "user_tier", "tag_count"]
+FLAT_SCHEMA = "feed_offset BIGINT, id BIGINT, event STRING, user_name STRING, user_tier STRING, tag_count BIGINT, _error STRING"
 
 
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +52,11 @@ def json_flatten_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.drop("_raw_raw")
 
 
+def map_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain-Python event parser, set up once per partition of the feed."""
+    return run_partitions(event_feed(spark, data_dir).select("feed_offset", "raw"), flat_events, FLAT_SCHEMA)
+
+
 def event_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploded tag rows per distinct non-NULL tag."""
     tags = array_explode(spark, data_dir)
@@ -147,6 +156,33 @@ def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def run_message_ingest(spark: SparkSession, log: DataFrame, members: DataFrame, output_table: str, fmt: str = "parquet") -> dict:
+    """Append decoded messages with their member's name and city to ``output_table``, by UTC
+    day, and messages that are no JSON object, as received, to ``<output_table>_errors`` (only if any)."""
+    received = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    decoded = json_ops.decode_messages(log, keep=received, bad_column="_bad").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = decoded.agg(F.count(F.lit(1)).alias("total"), F.count_if("_bad").alias("errors")).first()
+        people = members.select("user_id", F.col("name").alias("member_name"), F.col("address.city").alias("member_city"))
+        good = lookup_join(decoded.filter(~F.col("_bad")), people, "user_id", total_rows=counts["total"] - counts["errors"])
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+        columns = ["topic", "partition", "offset", "message_key", "user_id", "action", "amount", "member_name", "member_city"]
+        append_table(good.select(*columns, day.alias("message_date")), output_table, ("message_date",), fmt)
+        if counts["errors"] > 0:
+            append_table(decoded.filter("_bad").select(*received), f"{output_table}_errors", (), fmt)
+    finally:
+        decoded.unpersist()
+    total, errors = int(counts["total"]), int(counts["errors"])
+    return {"total_records": total, "good_records": total - errors, "bad_records": errors, "output_table": output_table}
+
+
+def message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the message job into a new table and read it back."""
+    table = f"message_ingest_{uuid.uuid4().hex[:12]}"
+    run_message_ingest(spark, read_table(spark, data_dir, "message_log"), read_table(spark, data_dir, "member_profiles"), table)
+    return spark.table(table)
+
+
 # Independent SQL (DuckDB dialect) for the replay counts, over a view named event_feed.
 EVENT_REPLAYS_SQL = """
 SELECT batch_id, count(*)::BIGINT AS documents, count_if(rn > 1)::BIGINT AS replays

@@ -68,7 +68,6 @@ def test_salted_hot_keys_equal_plain_join(spark):
     plain = claims.join(lookup, "key", "left")
     salted = lookup_join(claims, lookup, "key", broadcast_limit_bytes=0, salt_buckets=4)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
-    assert "explode" in salted._jdf.queryExecution().optimizedPlan().toString().lower() or salted.count() == plain.count()
 
 
 def test_lookup_join_past_the_broadcast_limit(spark):

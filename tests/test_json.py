@@ -1,6 +1,6 @@
 
 from intake.operators.drift import schema_drift
-from intake.operators.json_ops import decode_messages, extract_paths, flatten_events, infer_json, parse_events
+from intake.operators.json_ops import decode_messages, extract_paths, flatten_events, infer_json, parse_events, variant_schema_to_ddl
 
 # Documents made up for the test, covering malformed and mistyped cases.
 DOCS = [
@@ -111,3 +111,32 @@ def test_drift(spark):
     assert rows[(3, "tags", "absent")].status == "missing" and not rows[(3, "tags", "absent")].compatible
     assert rows[(4, "id", "string")].status == "retyped" and rows[(4, "id", "string")].documents == 1
     assert not rows[(4, "event", "string")].compatible
+
+
+def test_repeated_keys_and_numbers_as_written(spark):
+    docs = [
+        '{"id":5.0,"user":{"tier":"a","tier":"b"}}',
+        '{"id":123456789012345678901234567890123456789012,"event":"a: \\" b"}',
+        '{"id":1,"id":2}',
+        '{"VOIDED":null,"id":"5"}',
+    ]
+    feed = spark.createDataFrame([(1, i, d) for i, d in enumerate(docs)], "batch_id long, feed_offset long, raw string")
+    rows = {r.feed_offset: r for r in parse_events(feed, keep=("feed_offset",)).collect()}
+    assert rows[0].user.tier == "b" and rows[0].user.name is None
+    seen = {(r.field, r.family): r.documents for r in schema_drift(feed).collect()}
+    assert seen == {
+        ("id", "fractional"): 1, ("id", "integer"): 1, ("id", "string"): 1, ("user", "object"): 1,
+        ("event", "string"): 1, ("VOIDED", "null"): 1, ("tags", "absent"): 3,
+    }
+    assert "VOIDED" in infer_json(feed).columns
+
+
+def test_paths_keep_numbers_as_written(spark):
+    df = spark.createDataFrame([('{"a":1.50,"b":1e3,"c":{"d":123456789.25,"e":"1.50"},"f":-0,"g":true}',)], "raw string")
+    paths = {"a": "$.a", "b": "$.b", "d": "$.c.d", "e": "$.c.e", "f": "$.f", "g": "$.g", "none": "$.a.x"}
+    assert tuple(extract_paths(df, "raw", paths).first()) == ("1.50", "1e3", "123456789.25", "1.50", "-0", "true", None)
+
+
+def test_inferred_types_leave_names_alone():
+    schema = "OBJECT<VOIDED: VOID, `a: VOID`: VARIANT, OBJECT: OBJECT<VOID: DECIMAL(3,1)>>"
+    assert variant_schema_to_ddl(schema) == "STRUCT<VOIDED: STRING, `a: VOID`: STRING, OBJECT: STRUCT<VOID: DOUBLE>>"
