@@ -54,8 +54,8 @@ class SentenceModel:
         place = np.full(BUCKETS, -1, np.int32)
         place[chosen] = np.arange(len(chosen))
         local = place[features]
-        word, _ = np.nonzero(local >= 0)
-        local, sentence = local[local >= 0], sentence[word]
+        known = local >= 0
+        local, sentence = local[known], np.repeat(sentence, known.sum(1))
         weights, many = np.zeros(len(chosen)), len(words) - 1
 
         def gradients(_):
@@ -69,9 +69,12 @@ class SentenceModel:
 
 def telling_features(text: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The features whose number of toxic documents is far from what their number of documents lets expect."""
-    seen = np.unique(text.astype(np.int64)[:, None] * BUCKETS + features)
-    bucket, share = seen % BUCKETS, labels.mean()
-    documents, toxic = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, labels[seen // BUCKETS], BUCKETS)
+    documents, toxic, share = np.zeros(BUCKETS), np.zeros(BUCKETS), labels.mean()
+    bounds = np.searchsorted(text, np.arange(len(labels) + 1))
+    for label, lo, hi in zip(labels, bounds, bounds[1:]):  # one text at a time, which takes little memory
+        own = np.unique(features[lo:hi])
+        documents[own] += 1
+        toxic[own] += label
     deviation = np.abs(toxic - share * documents) / np.sqrt(np.maximum(share * (1 - share) * documents, 1e-9))
     return np.flatnonzero((documents >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION))
 
@@ -96,7 +99,7 @@ def train(
     ).toPandas()
     model = SentenceModel()
     sizes = np.frombuffer(b"".join(rows.sizes), np.int64)
-    features = np.frombuffer(b"".join(rows.features), np.int32).reshape(-1, 1 + len(BEGINNINGS))
+    features = np.frombuffer(b"".join(rows.pop("features")), np.int32).reshape(-1, 1 + len(BEGINNINGS))
     by_text = np.concatenate(([0], np.cumsum([len(s) // 8 for s in rows.sizes]))).astype(np.int64)
     model.fit(by_text, np.concatenate(([0], np.cumsum(sizes))), features, rows._label.to_numpy())
     return model
