@@ -3,8 +3,8 @@
 Two sets with a Jaccard similarity of at least t share one of their rarest
 n-grams, so an index of these lists every pair worth a look.  Families of near
 copies would fill its lists with pairs.  So every list is cut into blocks of
-similar sizes, and each set is compared with the first set of its block and of
-the block below only, its pivots.  Sets that both link to a pivot need no
+similar sizes, and each set is compared with one set of its block and of the
+block below only, its pivots.  Sets that both link to a pivot need no
 comparison with each other; the others are compared with those that share a
 pivot, unless bitmaps of their n-grams already show too many differences.
 """
@@ -125,10 +125,10 @@ def compare(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 
 
 def bitmaps(sets: list[np.ndarray]) -> list[pa.Array]:
-    """One column per name in BITS: which values the first ten bits of a set's n-grams take."""
+    """One column per name in BITS: which values the first ten bits of a set's n-grams take an odd number of times."""
     marks = np.zeros((len(sets), 64 * len(BITS)), np.uint8)
     for row, grams in zip(marks, sets):
-        row[(grams >> np.uint64(54)).astype(np.int64)] = 1
+        row[:] = np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=len(row)) & 1
     return [pa.array(c, pa.int64()) for c in np.ascontiguousarray(np.packbits(marks, axis=1).view("<i8").T)]
 
 
@@ -153,23 +153,35 @@ def links_between(sets: DataFrame, rows: DataFrame, docs: DataFrame, n: int, per
 
     ``rows`` is the index (gram, size, id); ``sets`` has the sizes and bitmaps.
     """
+    # Edits leave n-grams that no other set has.  The set with the fewest of them
+    # is the likeliest original of a family, and the best pivot.
+    indexed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    rows = rows.join(rows.groupBy("id").agg(F.count("*").alias("shared")), "id").withColumn("edits", indexed - F.col("shared"))
     block = F.floor(F.log("size") / -math.log(percent / 100))
     rows = rows.withColumn("own", block).withColumn("block", F.explode(F.array("own", F.col("own") - 1)))
-    pivot = F.min(F.when(F.col("own") == F.col("block"), F.col("id"))).over(Window.partitionBy("gram", "block"))
+    best = F.min(F.when(F.col("own") == F.col("block"), F.struct("edits", "id")))
+    pivot = best.over(Window.partitionBy("gram", "block"))["id"]
     near = cut(rows.select(pivot.alias("a"), F.col("id").alias("b")).where("a != b").distinct())
     side = lambda name: sets.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", *BITS)))
-    stars = cut(near.join(side("a"), "a").join(side("b"), "b").where(may_link(percent)).select("a", "b"))
+    stars = near.join(side("a"), "a").join(side("b"), "b").where(may_link(percent)).select("a", "b")
+    stars = cut(stars.withColumn("first", F.col("a") == F.min("a").over(Window.partitionBy("b"))))
     similar = F.col("both") * 100 >= F.col("either") * percent
-    links = cut(compare(stars, texts_of(stars, sets, docs), n).where(similar).select("a", "b"))
-    # Sets that these links connect already, by whatever way, need no comparison with each other.
+    linked = lambda pairs: cut(compare(pairs, texts_of(pairs, sets, docs), n).where(similar).select("a", "b"))
+    # Most sets link to the first of their pivots.  Sets that links connect
+    # already, by whatever way, need no comparison with each other.
+    links = linked(stars.where("first").select("a", "b"))
+    joined = components(links)
+    for end in ("a", "b"):
+        stars = stars.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end, "left")
+    apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
+    links = cut(links.union(linked(cut(stars.where(~F.col("first") & apart).select("a", "b")))))
     joined = components(links).select(F.col("node").alias("b"), "component")
     around = near.withColumnRenamed("a", "pivot").join(joined, "b", "left")
     around = around.select("pivot", "b", F.coalesce("component", "b").alias("in_b")).join(side("b"), "b")
     other = around.select(*(F.col(c).alias(c[:-1] + "a" if c != "pivot" else c) for c in around.columns))
     pairs = other.join(around, "pivot").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & may_link(percent))
     pairs = cut(pairs.select("a", "b").distinct())
-    more = compare(pairs, texts_of(pairs, sets, docs), n).where(similar).select("a", "b")
-    return links.union(more)
+    return links.union(linked(pairs))
 
 
 def similar_groups(
