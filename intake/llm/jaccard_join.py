@@ -141,6 +141,36 @@ def may_link(percent: int):
     return differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
 
 
+def parities(grams: np.ndarray) -> bytes | None:
+    """For a set too large for the bitmaps, one bit per n-gram or more: whether their lowest bits occur an odd number of times."""
+    if len(grams) <= 64 * len(BITS):
+        return None
+    cells = 1 << (len(grams) - 1).bit_length()
+    odd = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def drop_unlike_large_sets(pairs: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of large sets whose parities differ too often for a link, so that no long text is sent for them."""
+
+    def make(left, right, size_left, size_right):
+        fits = []
+        for x, y, size in zip(left, right, np.add(size_left.fill_null(0), size_right.fill_null(0))):
+            if not (x.is_valid and y.is_valid):
+                fits.append(True)
+                continue
+            x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y))
+            width = min(len(x), len(y))
+            differing = np.bitwise_xor.reduce(np.concatenate((x, y)).reshape(-1, width), axis=0)
+            fits.append(bool(np.bitwise_count(differing).sum(dtype=np.int64) * (100 + percent) <= size * (100 - percent)))
+        return [pa.array(fits, pa.bool_())]
+
+    side = lambda name: large.select(F.col("id").alias(name), F.col("parities").alias(f"parities_{name}"), F.col("size").alias(f"size_{name}"))
+    rows = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    rows = append_columns(rows, ["parities_a", "parities_b", "size_a", "size_b"], make, "fits boolean", keep=["a", "b"])
+    return rows.where("fits").select("a", "b")
+
+
 def texts_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, text) for every set in ``pairs``."""
     keys = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id").join(sets.select("id", "key"), "id")
@@ -148,10 +178,11 @@ def texts_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return cut(docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key").select("id", "text"))
 
 
-def links_between(sets: DataFrame, rows: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def links_between(sets: DataFrame, large: DataFrame, rows: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between sets; whatever sets any links connect, these connect.
 
-    ``rows`` is the index (gram, size, id); ``sets`` has the sizes and bitmaps.
+    ``rows`` is the index (gram, size, id); ``sets`` has the sizes and bitmaps,
+    ``large`` the parities of large sets.
     """
     # Edits leave n-grams that no other set has.  The set with the fewest of them
     # is the likeliest original of a family, and the best pivot.
@@ -166,7 +197,11 @@ def links_between(sets: DataFrame, rows: DataFrame, docs: DataFrame, n: int, per
     stars = near.join(side("a"), "a").join(side("b"), "b").where(may_link(percent)).select("a", "b")
     stars = cut(stars.withColumn("first", F.col("a") == F.min("a").over(Window.partitionBy("b"))))
     similar = F.col("both") * 100 >= F.col("either") * percent
-    linked = lambda pairs: cut(compare(pairs, texts_of(pairs, sets, docs), n).where(similar).select("a", "b"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = cut(drop_unlike_large_sets(pairs, large, percent))
+        return cut(compare(pairs, texts_of(pairs, sets, docs), n).where(similar).select("a", "b"))
+
     # Most sets link to the first of their pivots.  Sets that links connect
     # already, by whatever way, need no comparison with each other.
     links = linked(stars.where("first").select("a", "b"))
@@ -174,14 +209,13 @@ def links_between(sets: DataFrame, rows: DataFrame, docs: DataFrame, n: int, per
     for end in ("a", "b"):
         stars = stars.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end, "left")
     apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
-    links = cut(links.union(linked(cut(stars.where(~F.col("first") & apart).select("a", "b")))))
+    links = cut(links.union(linked(stars.where(~F.col("first") & apart).select("a", "b"))))
     joined = components(links).select(F.col("node").alias("b"), "component")
     around = near.withColumnRenamed("a", "pivot").join(joined, "b", "left")
     around = around.select("pivot", "b", F.coalesce("component", "b").alias("in_b")).join(side("b"), "b")
     other = around.select(*(F.col(c).alias(c[:-1] + "a" if c != "pivot" else c) for c in around.columns))
     pairs = other.join(around, "pivot").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & may_link(percent))
-    pairs = cut(pairs.select("a", "b").distinct())
-    return links.union(linked(pairs))
+    return links.union(linked(pairs.select("a", "b").distinct()))
 
 
 def similar_groups(
@@ -198,16 +232,18 @@ def similar_groups(
     """
     def describe(texts):
         own = ngram_sets(texts, n)
-        return [pa.array([len(s) for s in own], pa.int64()), pa.array([set_id(s) for s in own], pa.int64()), *bitmaps(own)]
+        return [pa.array([len(s) for s in own], pa.int64()), pa.array([set_id(s) for s in own], pa.int64()), *bitmaps(own), pa.array([parities(s) for s in own], pa.binary())]
 
     docs = docs.select(column(docs, key).alias("key"), text_or_empty(docs, text).alias("text"))
-    described = cut(append_columns(docs, ["text"], describe, ", ".join(f"{c} long" for c in ("size", "id", *BITS)), keep=["key"]))
+    described = ", ".join(f"{c} long" for c in ("size", "id", *BITS)) + ", parities binary"
+    described = cut(append_columns(docs, ["text"], describe, described, keep=["key"]))
     sets = described.where("size > 0").groupBy("id").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("size", *BITS)))
+    large = described.where("parities is not null").select("key", "id", "size", "parities").join(sets.select("key"), "key", "left_semi")
     index = index_rows(docs, "text", n, percent / 100, document_counts(docs, "text", n))
     every = Window.partitionBy("gram")
     index = index.withColumn("first", F.min("id").over(every)).withColumn("last", F.max("id").over(every))
     index = cut(index.where("first != last").select("gram", "size", "id"))
-    joined = components(links_between(sets, index, docs, n, percent))
+    joined = components(links_between(sets, large, index, docs, n, percent))
     least = joined.join(sets, joined["node"] == sets["id"]).groupBy("component").agg(F.min("key").alias("least"))
     found = joined.join(least, "component").select(F.col("node").alias("id"), "least")
     found = described.join(found, "id", "left").join(sets.select("id", F.col("key").alias("same")), "id", "left")
