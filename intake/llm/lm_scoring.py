@@ -26,6 +26,8 @@ from intake.llm.words import PIECE_BYTES, SPACED, hash_words, run_starts, text_b
 
 #: Counts of words that are at least one in so many tokens are broadcast; there are at most as many such words.
 COMMON_WORDS = 1 << 21
+#: So many texts are scored at once.
+BATCH_TEXTS = 256
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -237,7 +239,8 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, common, counts = shared.value
-        for batch in batches:
+        # A few texts at a time: what a task holds beside the tree is several times their size.
+        for batch in (b.slice(lo, BATCH_TEXTS) for b in batches for lo in range(0, len(b), BATCH_TEXTS)):
             data, rows = text_bytes(batch.column(1))
             words, bounds, _ = hash_words(data, rows, SPACED)
             words = words.view(np.int64)

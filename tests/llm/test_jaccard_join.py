@@ -3,6 +3,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from intake.llm import graphs, jaccard_join, queries
@@ -71,6 +72,21 @@ def test_groups_match_all_pairs(spark, n, percent):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {c for _, c in want.values()}
 
 
+def test_large_sets_are_told_apart_without_their_texts(spark):
+    """Random texts made up for the test: one of 3,000 words, edited and longer copies of it, and another."""
+    r = random.Random(1)
+    words, other = ([f"w{r.randrange(10**6)}" for _ in range(3000)] for _ in range(2))
+    edited = [w if i % 100 else "new" for i, w in enumerate(words)]
+    texts = {1: words, 2: edited, 3: words + other[:300], 4: other, 5: words[:5] + other[5:]}
+    grams = {i: jaccard_join.ngram_sets(pa.array([" ".join(t)]), 5)[0] for i, t in texts.items()}
+    large = [(i, len(g), bytearray(jaccard_join.parities(g))) for i, g in grams.items()]
+    large = spark.createDataFrame(large, "id long, size long, parities binary")
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts if a < b] + [(1, 9)], "a long, b long")
+    kept = {tuple(p) for p in jaccard_join.drop_unlike_large_sets(pairs, large, 80).collect()}
+    # A pair with a small set, which has no parities, always stays.
+    assert kept == {(1, 2), (1, 3), (4, 5), (1, 9)} | ({(2, 3)} & kept)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_groups(docs).count() == 0
