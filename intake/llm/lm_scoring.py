@@ -58,8 +58,9 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     """Distinct keys with the sums of their counts."""
     key, count = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(key, kind="stable")
-    starts = run_starts(key[order])
-    return key[order][starts], np.add.reduceat(count[order], starts) if len(starts) else count
+    key = key[order]
+    starts = run_starts(key)
+    return key[starts], np.add.reduceat(count[order], starts) if len(starts) else count
 
 
 def count_by(docs: DataFrame, keys_of) -> DataFrame:
@@ -74,10 +75,10 @@ def count_by(docs: DataFrame, keys_of) -> DataFrame:
                 starts = run_starts(found)
                 keys.append(found[starts])
                 counts.append(np.diff(np.append(starts, len(found))))
-                if sum(map(len, keys)) > 1 << 22:
+                if sum(map(len, keys)) > 1 << 21:
                     key, count = add_up(keys, counts)
                     keys, counts = [key], [count]
-                    if len(key) > 1 << 21:
+                    if len(key) > 1 << 20:
                         yield out(key, count)
                         keys, counts = [], []
         if keys:
@@ -197,7 +198,7 @@ class LanguageModel:
     ends: int
 
 
-def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 30_000) -> LanguageModel:
+def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 60_000) -> LanguageModel:
     """Count contexts, bytes and tokens over all of ``docs``.  A null text is an empty one.
 
     Contexts have up to ``depth`` bytes, at most 6.  One is kept while it holds at
