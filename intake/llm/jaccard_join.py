@@ -12,6 +12,7 @@ pivot, unless bitmaps of their n-grams already show too many differences.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intake.llm.batches import append_columns, column, text_or_empty
-from intake.llm.graphs import components, cut
+from intake.llm.graphs import components, cut, shared_folder
 from intake.llm.words import SPACED, hash_words, mix, text_bytes
 
 #: Cells of the table that estimates in how many documents an n-gram is; it has this size for any number of documents.
@@ -252,7 +253,20 @@ def similar_groups(
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest key of every group of similar ones, with its columns unchanged."""
-    groups = similar_groups(docs, key=key, **options)
-    first = groups.where(groups[key] == groups["component"]).select(groups[key].alias("_first"))
-    return docs.join(first, column(docs, key) == first["_first"], "left_semi")
+    """The document with the smallest key of every group of similar ones, with its columns unchanged.
+
+    Keys may be null or repeated: a null counts as the largest, and of equal keys
+    in a group the first row stays.
+    """
+    row = "row"
+    while row.lower() in {c.lower() for c in docs.columns}:
+        row += "_"
+    # Row numbers depend on how the rows are read, so they are written down before anything refers to them.
+    path = f"{shared_folder(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    docs = docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    groups = similar_groups(docs, key=row, **options).select(row, "component")
+    order = F.struct(column(docs, key).isNull().alias("none"), column(docs, key).alias("key"), F.col(row).alias("first"))
+    least = docs.select(row, order.alias("order")).join(groups, row).groupBy("component").agg(F.min("order")["first"].alias(row))
+    return docs.join(least, row, "left_semi").drop(row)

@@ -229,20 +229,21 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     Tokens are words (runs without ASCII white space, A-Z lower-cased) and one
     end.  ``n_known`` of them occur in the training texts.  ``base_score`` is the log10 probability of the tokens by their
     smoothed frequency, ``score`` that of the text by the context tree.  Empty
-    and null texts consist of their end.  Keys must be unique and not null.
+    and null texts consist of their end.  Every row is scored by itself, also when
+    its key is null or repeated.
     """
     whole, ends = math.log10(model.tokens + 0.5 * (model.distinct + 1)), model.ends
     shared = docs.sparkSession.sparkContext.broadcast((model.tree, *model.common))
     end = (math.log10(ends + 0.5) - whole, int(ends > 0))
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), *T.StructType.fromDDL(
-        "word long, times long, n_tokens long, n_known long, base_score double, score double"
+        "row long, word long, times long, n_tokens long, n_known long, base_score double, score double"
     )])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, common, counts = shared.value
         # A few texts at a time: what a task holds beside the tree is several times their size.
         for batch in (b.slice(lo, BATCH_TEXTS) for b in batches for lo in range(0, len(b), BATCH_TEXTS)):
-            data, rows = text_bytes(batch.column(1))
+            data, rows = text_bytes(batch.column(2))
             words, bounds, _ = hash_words(data, rows, SPACED)
             words = words.view(np.int64)
             owner = np.repeat(np.arange(len(rows) - 1), np.diff(bounds))
@@ -258,19 +259,20 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
             fill = lambda values, kind: pa.array(np.concatenate((values, np.zeros(len(rare), kind))).astype(kind))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(rows_of)),
+                    *(batch.column(c).take(pa.array(rows_of)) for c in (0, 1)),
                     pa.array(np.concatenate((np.arange(many), rare))), pa.array(np.repeat([0, 1], [many, len(rare)])),
                     fill(np.diff(bounds) + 1, np.int64), fill(known, np.int64), fill(base, np.float64), fill(tree.score(data, rows), np.float64),
                 ],
                 names=schema.names,
             )
 
-    parts = docs.select(column(docs, key).alias("key"), text_or_empty(docs, text).alias("text")).mapInArrow(run, schema)
+    parts = docs.select(column(docs, key).alias("key"), F.monotonically_increasing_id().alias("row"), text_or_empty(docs, text).alias("text")).mapInArrow(run, schema)
     counts = model.words.select(F.col("key").alias("word"), "count")
     parts = parts.join(counts, "word", "left")
     rare = F.col("times") * (F.log10(F.coalesce("count", F.lit(0)) + 0.5) - whole)
-    out = parts.groupBy("key").agg(
+    out = parts.groupBy("row").agg(
+        F.first("key").alias("key"),
         F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + rare).alias("base_score"), F.sum("score").alias("score"),
     )
-    return out.withColumnRenamed("key", key)
+    return out.drop("row").withColumnRenamed("key", key)

@@ -105,3 +105,14 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(129, 50), (7, 7)]
     found = dict(graphs.components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 50 for i in (50, *range(100, 130))}
+
+
+def test_one_of_each_group_stays_whatever_the_keys(spark):
+    """Made up for the test: null keys, repeated rows, and a key that two unlike texts share."""
+    one, two, three = ("".join(f"{w}{i} " for i in range(40)) for w in ("a", "b", "c"))
+    rows = [(None, one), (None, two), (None, two + "end"), (7, three), (7, three), (7, "short and unlike"), (3, three + "end"), (None, None)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ROW int")
+    found = jaccard_join.keep_one_of_each_group(docs)
+    assert found.schema == docs.schema
+    kept = sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    assert kept == sorted([(None, one), (None, two), (7, "short and unlike"), (3, three + "end"), (None, None)], key=str)

@@ -52,3 +52,9 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert lm_scoring.score(docs, lm_scoring.train(docs.limit(0))).count() == 2
     assert lm_scoring.score(docs.limit(0), lm_scoring.train(docs)).count() == 0
+
+
+def test_rows_with_null_or_repeated_keys_are_scored_apart(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b c"), (7, "a"), (7, "a")], "doc_id long, text string")
+    rows = lm_scoring.score(docs, lm_scoring.train(docs)).select("doc_id", "n_tokens").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([(None, 3), (None, 4), (7, 2), (7, 2)], key=str)
