@@ -3,10 +3,11 @@
 A full suffix array would move every suffix of every text.  Instead a sparse
 cover of positions is chosen by content: every passage holds a cover position,
 and equal passages hold it at the same place.  The suffixes are dealt into
-buckets by what follows their cover position, and one bucket is sorted at a
-time.  Long ties are resolved first, by a name for each stretch of passages
+buckets by what follows their cover position.  Long ties are resolved first, by a name for each stretch of passages
 that share a cover position: stretches of the same name are equal throughout.
-Only stretches that meet different ones in their bucket are compared by passage.
+Only stretches that meet different ones in their bucket are split, first into
+blocks of passages and these into passages where needed.  Both are counted by
+fingerprint, so that no task has to hold a bucket.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from intake.llm.words import mix, powers, text_bytes
 
 #: Texts are covered in parts of so many passages; positions within a part must fit in 20 bits.
 PART = 1 << 19
+#: So many stretches are split at once, into blocks of at most so many passages.
+BATCH_STRETCHES, BLOCK = 1024, 16
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -51,7 +54,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cover(data: np.ndarray, length: int) -> list[np.ndarray]:
-    """Stretches of passages with the same cover position: (bucket, name, first, last, times).
+    """Stretches of passages with the same cover position: (bucket, name, first, last, times, place).
 
     A stretch that occurs again in the same part counts twice, and its
     occurrences are joined in rows of buckets of their own.
@@ -69,32 +72,42 @@ def cover(data: np.ndarray, length: int) -> list[np.ndarray]:
     _, one, which, times = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
     again = times[which] > 1
     if not again.any():
-        return [bucket, name, first, last, np.ones(len(first), np.int64)]
+        return [bucket, name, first, last, np.ones(len(first), np.int64), place]
     lo, hi = first[again], last[again]
     gaps = np.flatnonzero(lo[1:] > hi[:-1] + 1) + 1
     lo, hi = lo[np.concatenate(([0], gaps))], hi[np.append(gaps - 1, len(hi) - 1)]
     own = fingerprints(sums, lo, hi + length)
     join = lambda a, b: np.concatenate((a[one], b))
-    return [join(bucket, ~own), join(name, own), join(first, lo), join(last, hi), np.concatenate((np.minimum(times, 2), np.full(len(lo), 2)))]
+    return [join(bucket, ~own), join(name, own), join(first, lo), join(last, hi), np.concatenate((np.minimum(times, 2), np.full(len(lo), 2))), join(place, lo)]
 
 
-def repeated_passages(payload: pa.Array, bucket: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, first, last): runs of passages in the rows' stretches that also occur in another row of the same bucket."""
-    data, rows = text_bytes(payload)
+def passages(stretches: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """(row, place, at) of every passage, its place counted in its stretch and in all; then the stretches' offsets and the prefix sums."""
+    data, rows = text_bytes(stretches)
     data, rows = data[rows[0] : rows[-1]], rows - rows[0]
     many = np.diff(rows) - length + 1
     row = np.repeat(np.arange(len(many)), many)
-    begin = np.cumsum(many) - many
-    at = np.arange(len(row)) - begin[row] + rows[row]
-    marks = mix(fingerprints(prefix_sums(data), at, at + length) + bucket[row])
-    order = np.argsort(marks, kind="stable")
-    equal = marks[order][1:] == marks[order][:-1]
-    hit = np.zeros(len(row) + 1, bool)
-    hit[order[1:][equal]] = hit[order[:-1][equal]] = True
-    edge = np.append(row, -1)
-    starts = np.flatnonzero(hit & ~(np.concatenate(([False], hit[:-1])) & (edge == np.concatenate(([-2], edge[:-1])))))
-    ends = np.flatnonzero(hit & ~(np.append(hit[1:], False) & (edge == np.append(edge[1:], -2))))
-    return row[starts], starts - begin[row[starts]], ends - begin[row[starts]]
+    place = np.arange(len(row)) - (np.cumsum(many) - many)[row]
+    return row, place, place + rows[row], rows, prefix_sums(data)
+
+
+def blocks(stretches: pa.Array, bucket: np.ndarray, before: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The stretches' passages in blocks of neighbours: (row, first, many, core, extent).
+
+    ``before`` says how far into its stretch each cover position is.  Blocks are
+    laid out from there, so equal passages are in blocks with the same core, the
+    bytes that all passages of a block share.  ``extent`` names all bytes of a block.
+    """
+    row, place, at, rows, sums = passages(stretches, length)
+    width = max(1, min(BLOCK, length // 4))
+    number = (before[row] - place) // width
+    first = np.flatnonzero(np.concatenate(([True], (number[1:] != number[:-1]) | (row[1:] != row[:-1]))))
+    ends = np.append(first[1:], len(row))
+    row_of, number = row[first], number[first]
+    inner = rows[row_of] + before[row_of] - number * width
+    core = mix(fingerprints(sums, inner, inner - width + 1 + length) + bucket[row_of] + mix(number.astype(np.uint64)))
+    extent = mix(fingerprints(sums, at[first], at[ends - 1] + length) + (before[row_of] - place[first]).astype(np.uint64))
+    return row_of, place[first], ends - first, core, extent
 
 
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
@@ -108,54 +121,59 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
             for i, (lo, hi) in enumerate(zip(rows, rows[1:])):
                 for start in range(lo, hi - length + 1, PART):
                     part = cover(data[start : min(start + PART + length - 1, hi)], length)
-                    part[2], part[3] = part[2] + start - lo, part[3] + start - lo
+                    for c in (2, 3, 5):
+                        part[c] = part[c] + start - lo
                     found.append(part)
                     owner.append(np.full(len(part[0]), i))
             if found:
-                bucket, name, first, last, times = (np.concatenate(c) for c in zip(*found))
+                bucket, name, first, last, times, place = (np.concatenate(c) for c in zip(*found))
                 signed = lambda a: pa.array(a.view(np.int64), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate(owner))), signed(bucket), signed(name), pa.array(first), pa.array(last), pa.array(times)],
-                    names=["key", "bucket", "name", "first", "last", "times"],
+                    [batch.column(0).take(pa.array(np.concatenate(owner))), signed(bucket), signed(name), pa.array(first), pa.array(last), pa.array(times), pa.array(place)],
+                    names=["key", "bucket", "name", "first", "last", "times", "place"],
                 )
 
-    schema = f"key {kind.simpleString()}, bucket long, name long, first long, last long, times long"
+    schema = f"key {kind.simpleString()}, bucket long, name long, first long, last long, times long, place long"
     same = Window.partitionBy("bucket", "name")
     rows = docs.mapInArrow(stretches, schema)
     rows = rows.withColumn("least", F.min("name").over(Window.partitionBy("bucket"))).withColumn("most", F.max("name").over(Window.partitionBy("bucket")))
     rows = rows.withColumn("times", F.sum("times").over(same)).withColumn("turn", F.row_number().over(same.orderBy("key", "first")))
-    rows = cut(rows.where("times > 1 or least != most").select("key", "bucket", "first", "last", "times", (F.expr("least != most and turn = 1")).alias("open")))
+    rows = cut(rows.where("times > 1 or least != most").select("key", "bucket", "first", "last", "times", "place", (F.expr("least != most and turn = 1")).alias("open")))
     whole = rows.where("times > 1").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # One stretch of each name stands for all in its bucket.
-    asked = rows.where("open")
-    stretch = F.substring("data", F.col("first").cast("int") + 1, (F.col("last") - F.col("first")).cast("int") + length)
-    asked = asked.join(docs, "key").select("bucket", "key", "first", "times", stretch.alias("stretch"))
-
-    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rest = pa.concat_tables([rest, table]) if rest is not None else table
-            bucket = rest["bucket"].to_numpy()
-            whole_buckets = int(np.searchsorted(bucket, bucket[-1]))
-            if whole_buckets:
-                yield from compare(rest.slice(0, whole_buckets))
-                rest = rest.slice(whole_buckets)
-        if rest is not None:
-            yield from compare(rest)
-
-    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = rows.combine_chunks().to_batches()[0]
-        row, first, last = repeated_passages(rows.column("stretch"), rows.column("bucket").to_numpy().view(np.uint64), length)
-        single = rows.column("times").to_numpy()[row] == 1
-        row, first, last = row[single], first[single], last[single]
-        base = rows.column("first").to_numpy()[row]
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("key").take(pa.array(row)), pa.array(base + first), pa.array(base + last + length)], names=["key", "start", "end"]
-        )
-
-    part = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort_buckets, f"key {kind.simpleString()}, start long, end long")
-    return whole.union(part)
+    part = lambda first, many: F.substring("data", F.col(first).cast("int") + 1, many.cast("int") - 1 + length).alias("stretch")
+    asked = rows.where("open").join(docs, "key").select("bucket", "key", "first", "place", "times", part("first", F.col("last") - F.col("first") + 1))
+    slices = lambda batches: (b.slice(lo, BATCH_STRETCHES) for b in batches for lo in range(0, len(b), BATCH_STRETCHES))
+    signed = lambda a: pa.array(a.view(np.int64))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bucket, first, place, times = (batch.column(c).to_numpy() for c in ("bucket", "first", "place", "times"))
+            row, begin, many, core, extent = blocks(batch.column("stretch"), bucket.view(np.uint64), place - first, length)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(row)), pa.array(first[row] + begin), pa.array(many), pa.array(times[row] == 1), signed(core), signed(extent)],
+                names=["key", "start", "many", "single", "core", "extent"],
+            )
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            row, place, at, _, sums = passages(batch.column("stretch"), length)
+            mark = mix(fingerprints(sums, at, at + length) + batch.column("core").to_numpy().view(np.uint64)[row])
+            kept = [batch.column(c).take(pa.array(row)) for c in ("key", "single")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(batch.column("start").to_numpy()[row] + place), signed(mark)], names=["key", "single", "start", "mark"])
+
+    # Counts are added up before they are sent, so no task gets all places of a frequent passage.
+    # Nothing is cut from here on, so that the texts are dealt out by key only once.
+    parts = asked.mapInArrow(split, f"key {kind.simpleString()}, start long, many long, single boolean, core long, extent long")
+    met = parts.groupBy("core").agg(F.count("*").alias("times"), (F.min("extent") != F.max("extent")).alias("differ")).where("times > 1")
+    met = parts.join(met.select("core", "differ"), "core")
+    # Blocks that do not differ are repeated as they are; of the others, the passages are counted.
+    equal = met.where("single and not differ").select("key", "start", (F.col("start") + F.col("many") - 1 + length).alias("end"))
+    apart = met.where("differ").join(docs, "key").select("key", "start", "single", "core", part("start", F.col("many")))
+    apart = apart.mapInArrow(expand, f"key {kind.simpleString()}, single boolean, start long, mark long")
+    again = apart.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1")
+    apart = apart.where("single").join(again, "mark", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
+    return whole.union(equal).union(apart)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 200) -> DataFrame:

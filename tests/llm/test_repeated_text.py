@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from intake.llm import queries, repeated_text
+from intake.llm import graphs, queries, repeated_text
 
 
 def brute(texts, length):
@@ -47,3 +48,19 @@ def test_documents_match_brute_force(spark, data_root, folder):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
     want = {i: (n, gone, spans, hashlib.sha256(kept).hexdigest()) for i, (n, gone, spans, kept) in brute(texts, 200).items()}
     assert {r[0]: tuple(r)[1:] for r in queries.repeated_passages(spark, path).collect()} == want
+
+
+def test_no_task_gets_all_places_of_a_frequent_string(spark, monkeypatch):
+    """Made up for the test: one line in every text, with different words around it."""
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefgh", k=6))
+    line = "this line stands in every text, though no passage does. " * 2
+    texts = [" ".join(word() for _ in range(20)) + line + " ".join(word() for _ in range(20)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, data string").select("key", F.col("data").cast("binary").alias("data"))
+    # Only the first cut, of the stretches, is made, so that the plan shows how their texts are dealt out.
+    cuts = []
+    monkeypatch.setattr(repeated_text, "cut", lambda df: cuts.append(df) or (graphs.cut(df) if len(cuts) == 1 else df))
+    found = repeated_text.find_repeats(docs, 200)
+    assert found.count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(bucket" not in plan
