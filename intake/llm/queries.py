@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import decontamination, jaccard_join, lm_scoring, packing, page_text, personal_data, quality, repeated_text, toxicity, vector_search
+from intake.llm import (
+    decontamination, filter_audit as filters, jaccard_join, license_scan, lm_scoring, packing, page_text,
+    personal_data, quality, repeated_text, toxicity, vector_search,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,3 +124,60 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (remainder("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the three most common notices stand, and every licence found."""
+    found = license_scan.find_licenses(table(spark, data_dir, "documents"), keep=["doc_id"])
+    common = F.filter("licenses", lambda x: x["phrase"].isin("mit license", "apache license", "general public license"))
+    names = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    numbers = F.transform("common", lambda x: x["word"])
+    return found.withColumn("common", common).select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"), F.array_min(numbers).alias("first_word"),
+        F.array_max(numbers).alias("last_word"), names("common").alias("base_labels"), names("licenses").alias("labels"),
+        F.col("license_score").alias("score"), "license_terms",
+    )
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes in every order, by language."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return filters.audit_orders(filters.count_failures(docs, labels))
+
+
+# DuckDB SQL for the filter audit: every document is passed through every order.
+FILTER_AUDIT_SQL = r"""
+WITH docs AS (
+  SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS t,
+         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+failing AS (
+  SELECT part, quality, toxic, concat(
+      CASE WHEN len(words) < 100 THEN 'A' END,
+      CASE WHEN 100 * len(list_distinct(words)) < 80 * len(words) THEN 'B' END,
+      CASE WHEN 100 * len(regexp_replace(t, '[^A-Z]', '', 'g')) > 10 * len(t) THEN 'C' END,
+      CASE WHEN regexp_matches(t, '[#$%&*|]') THEN 'D' END,
+      CASE WHEN row_number() OVER (PARTITION BY t ORDER BY doc_id) > 1 THEN 'E' END) AS fails
+  FROM docs LEFT JOIN labels USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS l),
+orders AS (
+  SELECT concat(a.l, b.l, c.l, d.l, e.l) AS filter_order
+  FROM letters a, letters b, letters c, letters d, letters e
+  WHERE len(list_distinct([a.l, b.l, c.l, d.l, e.l])) = 5
+),
+steps AS (SELECT filter_order, step, filter_order[step] AS l, left(filter_order, step - 1) AS earlier FROM orders, range(1, 6) r(step)),
+applied AS (
+  SELECT part, filter_order, step, l, quality, toxic, fails, contains(fails, l) AS hit,
+         len(translate(fails, earlier, '')) < len(fails) AS gone
+  FROM steps, failing
+),
+counted AS (
+  SELECT part, filter_order, step::INT AS step, l, count_if(NOT gone AND NOT hit)::BIGINT AS kept,
+         count_if(hit AND NOT gone)::BIGINT AS removed, count_if(hit AND gone)::BIGINT AS redundant,
+         count_if(fails = l)::BIGINT AS unique_fails, count_if(hit AND NOT gone AND quality = 1)::BIGINT AS good_lost,
+         count_if(hit AND NOT gone AND toxic = 1)::BIGINT AS toxic_lost
+  FROM applied GROUP BY ALL
+)
+SELECT * EXCLUDE (l), (sum(removed) OVER (PARTITION BY part, l))::BIGINT AS shapley FROM counted
+"""
