@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: So many rows are worked on at once: what a task holds beside an Arrow batch is several times their size.
+SLICE_ROWS = 256
+
 
 def column(df: DataFrame, name: str):
     """The column of exactly this name, dots and backticks included."""
@@ -24,7 +27,7 @@ def append_columns(
 ) -> DataFrame:
     """Append the columns ``added`` (a DDL string), made by ``make`` from the Arrow arrays of ``inputs``.
 
-    ``make`` runs once per Arrow batch and returns one array per added column.
+    ``make`` runs once per slice of an Arrow batch and returns one array per added column.
     ``keep`` names the columns to carry along (default: all).  A kept column
     whose name an added column also has, in any case, is replaced by it.
     """
@@ -35,7 +38,7 @@ def append_columns(
     names, n = schema.names, len(inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
             columns = batch.columns
             yield pa.RecordBatch.from_arrays([*columns[n:], *make(*columns[:n])], names=names)
 

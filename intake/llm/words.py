@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text is hashed in pieces of about this many bytes, so memory stays bounded whatever a batch holds.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
