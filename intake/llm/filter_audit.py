@@ -97,18 +97,19 @@ def audit_orders(counts: DataFrame, letters: str = "ABCDE") -> DataFrame:
     No documents give no rows.
     """
     spark = counts.sparkSession
-    singles = spark.createDataFrame([(c,) for c in letters], "letter STRING")
-    combinations = counts.select("failed").distinct()
-    steps = spark.sql(ORDERS_SQL, combinations=combinations, letters=singles)
+    singles = F.broadcast(spark.createDataFrame([(c,) for c in letters], "letter STRING"))
+    # There are at most 2 ** len(letters) combinations, so one task enumerates the orders.
+    combinations = counts.select("failed").distinct().coalesce(1)
+    steps = cut(spark.sql(ORDERS_SQL, combinations=combinations, letters=singles))
     n = lambda of, when, name: F.sum(F.when(when, F.col(of)).otherwise(0)).cast("bigint").alias(name)
     prefixes = counts.join(steps, "failed").groupBy("part", "filters", "step", "letter").agg(
         n("documents", F.col("kept"), "kept"), n("documents", F.col("removed"), "removed"), n("documents", F.col("redundant"), "redundant"),
         n("documents", F.col("failed") == F.col("letter"), "unique_fails"), n("good", F.col("removed"), "good_lost"), n("toxic", F.col("removed"), "toxic_lost"),
     )
     # A beginning of k filters stands for every order that continues it.
-    orders = steps.where(F.col("step") == len(letters)).select(F.col("filters").alias("filter_order")).distinct()
-    full = prefixes.join(orders, F.col("filter_order").startswith(F.col("filters")))
-    shapley = full.groupBy("part", "letter").agg(F.sum("removed").alias("shapley"))
-    return full.join(shapley, ["part", "letter"]).select(
-        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    orders = steps.where(F.col("step") == len(letters)).select(F.col("filters").alias("filter_order")).coalesce(1).distinct()
+    full = prefixes.join(F.broadcast(orders), F.col("filter_order").startswith(F.col("filters")))
+    return full.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost",
+        F.sum("removed").over(Window.partitionBy("part", "letter")).alias("shapley"),
     )
