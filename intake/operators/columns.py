@@ -39,6 +39,11 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
 def add_service_date(df: DataFrame, text_col: str = "service_date", out: str = "service_date_parsed") -> DataFrame:
     return df.withColumn(out, parse_iso_date(text_col))
 

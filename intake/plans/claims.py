@@ -25,7 +25,7 @@ from intake.operators.claims import (
 from intake.operators.columns import add_amount_tier, add_audit_columns, add_service_date, add_upper
 from intake.operators.enrich import enrich_claims
 from intake.operators.quality import split_valid_errors
-from intake.operators import reports
+from intake.operators import reports, timelines
 from intake.operators.user_code import grouped_map as run_grouped, grouped_tables, map_records as run_per_record, same_group
 from intake.functions.claim_line import parse_claim_line
 from intake.functions.text import UNICODE_WHITESPACE as _WS
@@ -142,6 +142,22 @@ def claims_late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_submissions(_parsed_with_files(spark, data_dir))
 
 
+def claims_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid claim with every earlier claim of the same patient in the 30 days before it."""
+    dated = add_service_date(_parsed_with_files(spark, data_dir)).where("_parse_errors IS NULL")
+    claims = dated.select("file_name", "line_no", "patient_id", "claim_id", "service_date_parsed")
+    return timelines.earlier_within_days(claims, "patient_id", "service_date_parsed", 30)
+
+
+CLAIMS_RETURN_VISITS_SQL = """
+SELECT l.patient_id, l.file_name, l.line_no, l.claim_id, l.service_date_parsed, e.file_name AS earlier_file_name,
+       e.line_no AS earlier_line_no, e.claim_id AS earlier_claim_id, e.service_date_parsed AS earlier_service_date_parsed,
+       (l.service_date_parsed - e.service_date_parsed)::INT AS days
+FROM valid_claims l JOIN valid_claims e USING (patient_id)
+WHERE l.service_date_parsed - e.service_date_parsed BETWEEN 1 AND 30
+"""
+
+
 def claims_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim ids resubmitted with a changed amount, with first and last amount in file order."""
     return reports.corrections(_parsed_with_files(spark, data_dir))

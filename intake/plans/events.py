@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.functions.event_record import flat_events
-from intake.operators import json_ops
+from intake.operators import json_ops, timelines
+from intake.operators.columns import utc_day
 from intake.operators.drift import schema_drift as drift_report
 from intake.operators.enrich import lookup_join
 from intake.operators.user_code import map_partitions as run_partitions
@@ -87,6 +88,26 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_ops.decode_messages(log, keep=("partition", "offset"))
 
 
+def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log with its place, time and decoded payload."""
+    return json_ops.decode_messages(read_table(spark, data_dir, "message_log"), keep=("topic", "partition", "offset", "timestamp"))
+
+
+def orders_last_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the member's last browse before it."""
+    seen = decoded_messages(spark, data_dir).where("action IN ('order', 'browse')")
+    timed = timelines.last_earlier(seen, "user_id", "timestamp", F.col("action") == "browse", "browsed_at")
+    place = ["topic", "partition", "offset", "user_id"]
+    return timed.where("action = 'order'").select(*place, F.col("timestamp").alias("ordered_at"), "browsed_at")
+
+
+def member_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's messages in sessions that end after 30 minutes of silence."""
+    seen = decoded_messages(spark, data_dir).where("user_id IS NOT NULL")
+    counts = {"messages": F.lit(1), "orders": F.when(F.col("action") == "order", 1).otherwise(0)}
+    return timelines.sessions(seen, "user_id", "timestamp", 30 * 60, counts)
+
+
 def event_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: documents, and replays (documents whose exact text already
     arrived at a lower feed offset).
@@ -165,9 +186,8 @@ def run_message_ingest(spark: SparkSession, log: DataFrame, members: DataFrame,
         counts = decoded.agg(F.count(F.lit(1)).alias("total"), F.count_if("_bad").alias("errors")).first()
         people = members.select("user_id", F.col("name").alias("member_name"), F.col("address.city").alias("member_city"))
         good = lookup_join(decoded.filter(~F.col("_bad")), people, "user_id", total_rows=counts["total"] - counts["errors"])
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
         columns = ["topic", "partition", "offset", "message_key", "user_id", "action", "amount", "member_name", "member_city"]
-        append_table(good.select(*columns, day.alias("message_date")), output_table, ("message_date",), fmt)
+        append_table(good.select(*columns, utc_day("timestamp").alias("message_date")), output_table, ("message_date",), fmt)
         if counts["errors"] > 0:
             append_table(decoded.filter("_bad").select(*received), f"{output_table}_errors", (), fmt)
     finally:
@@ -189,3 +209,19 @@ SELECT batch_id, count(*)::BIGINT AS documents, count_if(rn > 1)::BIGINT AS repl
 FROM (SELECT batch_id, row_number() OVER (PARTITION BY raw ORDER BY feed_offset) AS rn FROM event_feed)
 GROUP BY batch_id
 """
+
+# Independent SQL (DuckDB dialect) for the timelines, over decoded messages.
+ORDERS_LAST_BROWSE_SQL = """
+SELECT topic, partition, "offset", user_id, timestamp AS ordered_at,
+       (SELECT max(b.timestamp) FROM messages b WHERE b.action = 'browse' AND b.user_id = o.user_id AND b.timestamp < o.timestamp) AS browsed_at
+FROM messages o WHERE action = 'order'
+"""
+MEMBER_SESSIONS_SQL = """
+WITH begun AS (
+  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) > INTERVAL 30 MINUTES AS fresh
+  FROM messages WHERE user_id IS NOT NULL
+),
+numbered AS (SELECT *, count_if(coalesce(fresh, false)) OVER (PARTITION BY user_id ORDER BY timestamp) AS session FROM begun)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS messages, count_if(action = 'order') AS orders
+FROM numbered GROUP BY user_id, session
+"""
