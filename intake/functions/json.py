@@ -137,6 +137,19 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$['{key}']", "variant")
 
 
+# Every well-formed UTF-8 sequence beyond ASCII, with one character standing for each byte.
+_UTF8_SEQUENCE = (
+    r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def utf8_text(b: Column | str) -> Column:
-    """Bytes decoded as UTF-8, each invalid sequence replaced by U+FFFD."""
-    return F.make_valid_utf8(_col(b).cast("string"))
+    """Bytes decoded as UTF-8, each byte that is part of no character replaced by U+FFFD."""
+    b = _col(b).cast("binary")
+    text = b.cast("string")
+    # Characters are put between marks; what is left outside of them is replaced.
+    marked = F.regexp_replace(F.decode(b, "ISO-8859-1"), f"({_UTF8_SEQUENCE})", "\u0100$1\u0101")
+    replaced = F.regexp_replace(marked, r"[\x80-\xFF](?![\x80-\xFF]{0,3}\u0101)", "\u00EF\u00BF\u00BD")
+    repaired = F.encode(F.translate(replaced, "\u0100\u0101", ""), "ISO-8859-1").cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)

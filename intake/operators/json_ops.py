@@ -9,9 +9,9 @@ key wins, keys are case-sensitive and unknown keys are ignored.
 from __future__ import annotations
 
 import re
-from typing import Sequence
+from typing import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.functions.json import (
@@ -201,19 +201,34 @@ def variant_schema_to_ddl(schema: str) -> str:
     return _NAME_OR_TYPE.sub(lambda m: m[0] if m["name"] else _SPARK_TYPES.get(m[0], "DOUBLE"), schema)
 
 
+def _with_repeated_keys(spark: SparkSession, plan: Callable[[], DataFrame]) -> DataFrame:
+    """The DataFrame that ``plan`` makes, its JSON functions taking the last value of a repeated key.
+
+    Spark reads this setting while it resolves the expressions, so it is set for that moment only.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        return plan()
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def infer_json(df: DataFrame, raw: str = "raw", keep: Sequence[str] = (), corrupt_column: str = "_corrupt_record") -> DataFrame:
     """Parse documents by a nested schema inferred from all of them.
 
     Inference is one distributed aggregate (``schema_of_variant_agg``) over
-    every strict JSON object; fields come out sorted by name.  When some
+    every strict JSON object; fields come out sorted by name, and the last value
+    of a repeated key counts.  When some
     document is not a JSON object, ``corrupt_column`` holds its text.
     """
-    # Inference: try_parse_json rejects malformed text, single quotes and repeated
-    # keys, and the length check rejects trailing text (two parses per document).
+    # Inference: try_parse_json rejects malformed text and single quotes, and the
+    # length check rejects trailing text (two parses per document).
     r = F.col(raw)
-    v = F.when(r.rlike(JSON_OBJECT_START) & is_single_json_value(r), F.try_parse_json(r))
-    stats = df.select(v.alias("v")).agg(
-        F.schema_of_variant_agg("v").alias("schema"), F.count_if(F.col("v").isNull()).alias("bad")
+    documents = _with_repeated_keys(df.sparkSession, lambda: df.select(r.alias("r"), F.when(r.rlike(JSON_OBJECT_START) & is_single_json_value(r), F.try_parse_json(r)).alias("v")))
+    stats = documents.agg(
+        F.schema_of_variant_agg("v").alias("schema"), F.count_if(F.col("v").isNull() & ~is_strict_document("r")).alias("bad")
     ).first()
     ok = is_strict_document(r)
     schema = stats["schema"]

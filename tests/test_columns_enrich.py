@@ -66,7 +66,7 @@ def test_salted_hot_keys_equal_plain_join(spark):
     claims = spark.createDataFrame([(i, "k" if i % 3 else f"c{i}") for i in range(300)], "id int, key string")
     lookup = spark.createDataFrame([("k", j) for j in range(5)] + [("c3", 9)], "key string, v int")
     plain = claims.join(lookup, "key", "left")
-    salted = lookup_join(claims, lookup, "key", broadcast_limit_bytes=0, salt_buckets=4)
+    salted = lookup_join(claims, lookup, "key", broadcast_limit_bytes=0)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
 
 

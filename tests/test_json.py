@@ -2,65 +2,76 @@
 from intake.operators.drift import schema_drift
 from intake.operators.json_ops import decode_messages, extract_paths, flatten_events, infer_json, parse_events, variant_schema_to_ddl
 
-# Documents made up for the test, covering malformed and mistyped cases.
-DOCS = [
-    '{"tags":["north"],"user":{"name":"u71"},"event":"renewal","id":905}',
-    '{"event":"reminder","id":906}',
-    '{"id":907,"event":',
-    '{"id":908,"user":{"tier":"plus","name":"u72"},"event":"upgrade","tags":["north","annual"]}',
-    '{"user":null,"tags":null}',
-    "[1]",
-    '{"user":5}',
-    '{"tags":"abc"}',
-    '{"id":"x"}',
-    "{'id':1}",
-    '{"id":1} x',
-    "",
-    '{"id":1,"id":2}',
-    '{"event":5}',
-    '{"id":1.0}',
-    '{"tags":["a",1,null]}',
-    '{"id":1}]',
-    '  {"event":"\\u00e9\\"q"}  ',
-    '{"id":909},{"id":910}]',
-]
+# Documents by what they show, made up for the tests.
+DOCS = {
+    "blank": "",
+    "not json": "see attachment",
+    "list": "[1]",
+    "cut off": '{"user":{"name":"u3"',
+    "single quotes": "{'id':1}",
+    "text after": '{"id":1} x',
+    "two documents": '{"id":11},{"id":12}]',
+    "bracket after": '{"id":1}]',
+    "space around": '\t {"event":"\\u00e9\\"q"} \n',
+    "repeated key": '{"id":1,"id":2}',
+    "only in a repeated one": '{"id":3,"id":4,"extra":true}',
+    "nulls": '{"id":null,"event":null,"user":null,"tags":null}',
+    "empty": "{}",
+    "fraction as id": '{"id":1.0}',
+    "text as id": '{"id":"x"}',
+    "number as event": '{"event":5}',
+    "number as user": '{"user":5}',
+    "text as tags": '{"tags":"abc"}',
+    "mixed tags": '{"tags":["a",1,null]}',
+    "numbers in user": '{"user":{"name":7,"tier":["gold"]},"id":-9}',
+    "largest id": '{"id":9223372036854775807,"user":{"tier":"gold","since":2019}}',
+    "id too large": '{"id":9223372036854775808}',
+}
+MALFORMED = ("blank", "not json", "list", "cut off", "single quotes", "text after", "two documents", "bracket after")
+REASONS = dict.fromkeys(MALFORMED, "MALFORMED_JSON") | {
+    "fraction as id": "INVALID_NUMBER:id", "text as id": "INVALID_NUMBER:id", "id too large": "INVALID_NUMBER:id",
+    "number as event": "INVALID_TYPE:event", "number as user": "INVALID_TYPE:user", "text as tags": "INVALID_TYPE:tags",
+}
 
 
 def _df(spark):
-    return spark.createDataFrame(list(enumerate(DOCS)), "feed_offset long, raw string")
+    return spark.createDataFrame(list(DOCS.items()), "shows string, raw string")
 
 
 def test_flatten_tolerant(spark):
-    rows = {r.feed_offset: r for r in flatten_events(_df(spark), keep=("feed_offset",)).collect()}
-    assert tuple(rows[0])[:7] == (0, 905, "renewal", "u71", None, 1, None)
-    assert rows[1].tag_count == 0 and rows[1]._error is None
-    assert tuple(rows[2])[:7] == (2, None, "_PARSE_ERROR", None, None, 0, "MALFORMED_JSON")
-    assert rows[4]._error is None and rows[4].tag_count == 0
-    expected = {5: "MALFORMED_JSON", 6: "INVALID_TYPE:user", 7: "INVALID_TYPE:tags", 8: "INVALID_NUMBER:id",
-                9: "MALFORMED_JSON", 10: "MALFORMED_JSON", 11: "MALFORMED_JSON", 13: "INVALID_TYPE:event",
-                14: "INVALID_NUMBER:id", 16: "MALFORMED_JSON", 18: "MALFORMED_JSON"}
-    for k, err in expected.items():
-        assert rows[k]._error == err, k
-    assert rows[12].id == 2 and rows[12]._error is None
-    assert rows[15].tag_count == 3
-    assert rows[17].event == 'é"q'
+    flat = flatten_events(_df(spark), keep=("shows",)).drop("_raw_raw")
+    rows = {r.shows: tuple(r)[1:] for r in flat.collect()}
+    for shows in DOCS:
+        assert rows[shows][-1] == REASONS.get(shows), shows
+        if shows in REASONS:
+            assert rows[shows][:5] == (None, "_PARSE_ERROR", None, None, 0)
+    assert rows["space around"][1] == 'é"q' and rows["repeated key"][0] == 2 and rows["mixed tags"][4] == 3
+    assert rows["nulls"] == rows["empty"] == (None, None, None, None, 0, None)
+    assert rows["numbers in user"][:4] == (-9, None, None, None)
+    assert rows["largest id"][:4] == (2**63 - 1, None, None, "gold")
 
 
 def test_parse_schema_nulls_wrong_types(spark):
-    rows = {r.feed_offset: r for r in parse_events(_df(spark), keep=("feed_offset",)).collect()}
-    assert rows[3].user.tier == "plus" and rows[3].tags == ["north", "annual"]
-    assert rows[8].id is None
-    assert rows[13].event is None
-    assert rows[15].tags == ["a", None, None]
-    assert rows[6].user is None
-    for k in (2, 5, 9, 10, 11, 16, 18):
-        assert (rows[k].id, rows[k].event, rows[k].user, rows[k].tags) == (None, None, None, None)
+    rows = {r.shows: r for r in parse_events(_df(spark), keep=("shows",)).collect()}
+    for shows in (*MALFORMED, "nulls", "empty", "text as id", "number as event", "number as user", "text as tags", "id too large"):
+        assert tuple(rows[shows])[1:] == (None, None, None, None), shows
+    assert tuple(rows["numbers in user"].user) == (None, None) and rows["largest id"].user.tier == "gold"
+    assert rows["mixed tags"].tags == ["a", None, None]
 
 
 def test_infer_reads_all_documents(spark):
-    out = infer_json(_df(spark), keep=("feed_offset",))
-    assert {"id", "event", "user", "tags", "_corrupt_record"} <= set(out.columns)
-    assert out.count() == len(DOCS)
+    out = infer_json(_df(spark), keep=("shows",))
+    assert out.columns == ["shows", "event", "extra", "id", "tags", "user", "_corrupt_record"]
+    rows = {r.shows: r for r in out.collect()}
+    assert len(rows) == len(DOCS) and {k for k, r in rows.items() if r._corrupt_record is not None} == set(MALFORMED)
+    # A field that only a document with a repeated key has is not lost.
+    assert rows["only in a repeated one"].extra is True and rows["only in a repeated one"].id == "4"
+
+
+def test_infer_adds_no_column_for_repeated_keys(spark):
+    docs = spark.createDataFrame([('{"a":1,"a":2}',), ('{"b":{"c":1,"c":"x"}}',)], "raw string")
+    out = infer_json(docs)
+    assert out.columns == ["a", "b"] and sorted(map(str, out.collect())) == ["Row(a=2, b=None)", "Row(a=None, b=Row(c='x'))"]
 
 
 def test_messages(spark):
