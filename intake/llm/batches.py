@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,3 +49,29 @@ def append_columns(
 def text_or_empty(df: DataFrame, name: str):
     """The text column as a string, a null as the empty text."""
     return F.coalesce(column(df, name).cast("string"), F.lit(""))
+
+
+def share_model(spark: SparkSession, model: object) -> Callable[[], object]:
+    """Send a model to all executors; the returned function gives it there.
+
+    Only its attributes, arrays and plain values, are broadcast: its class
+    travels with the function, as executors need not have this package.
+    """
+    state, kind = spark.sparkContext.broadcast(vars(model)), type(model)
+
+    def get() -> object:
+        made = kind.__new__(kind)
+        made.__dict__.update(state.value)
+        return made
+
+    return get
+
+
+def with_own_columns(docs: DataFrame, taken: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps, with the columns of ``docs`` unchanged.
+
+    Columns with a name that ``choose`` uses for itself (``taken``) are put aside meanwhile.
+    """
+    aside = {c: f"_aside_{i}" for i, c in enumerate(docs.columns) if c.lower() in taken}
+    chosen = choose(docs.select(*(column(docs, c).alias(aside.get(c, c)) for c in docs.columns)))
+    return chosen.select(*(column(chosen, aside.get(c, c)).alias(c) for c in docs.columns))

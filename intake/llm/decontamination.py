@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intake.llm.batches import append_columns, column, text_or_empty
+from intake.llm.batches import append_columns, column, share_model, text_or_empty, with_own_columns
 from intake.llm.words import ALPHANUMERIC, hash_words, text_bytes
 
 #: Test texts are sent to the executors in blocks of about this many characters.
@@ -127,7 +127,8 @@ def find_test_items(
     words if it has fewer.  Words are runs of ASCII letters, digits and
     non-ASCII characters, A-Z lower-cased.  ``test_spans`` are the maximal
     stretches of words inside any occurrence (start, end exclusive), and
-    ``test_items`` the ids of the items that occur, each once, as strings.
+    ``test_items`` the ids of the items that occur, as strings, one for each
+    item, also where two items have the same id.
 
     Null and empty texts have no words and match nothing, on either side.  An
     item without an id still counts for the spans, and is listed as null.
@@ -143,13 +144,13 @@ def find_test_items(
     found = docs
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        windows = docs.sparkSession.sparkContext.broadcast(Windows([r.id for r in rows], [r.text for r in rows], width))
+        windows = share_model(docs.sparkSession, Windows([r.id for r in rows], [r.text for r in rows], width))
         if not block:
-            found = append_columns(docs, [text], lambda t, w=windows: _report(w.value, t), added, keep=[*keep, *({text} - set(keep))] if blocks > 1 else keep)
+            found = append_columns(docs, [text], lambda t, w=windows: _report(w(), t), added, keep=[*keep, *({text} - set(keep))] if blocks > 1 else keep)
             continue
         more = added.replace("test_", "more_").replace("n_words", "more_words")
-        found = append_columns(found, [text], lambda t, w=windows: _report(w.value, t), more)
-        found = found.withColumn("test_items", F.array_union("test_items", "more_items")).withColumn(
+        found = append_columns(found, [text], lambda t, w=windows: _report(w(), t), more)
+        found = found.withColumn("test_items", F.concat("test_items", "more_items")).withColumn(
             "test_spans", _merged(F.array_sort(F.concat("test_spans", "more_spans")))
         ).drop("more_words", "more_spans", "more_items")
     return found.select(*(column(found, c) for c in keep), "n_words", "test_spans", "test_items")
@@ -169,9 +170,6 @@ def _merged(spans):
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents in which no test item occurs, with their columns unchanged.
-
-    Columns named like those that the search adds are not supported here.
-    """
-    found = find_test_items(docs, items, **options)
-    return found.where(F.size("test_spans") == 0).select(*(column(found, c) for c in docs.columns))
+    """The documents in which no test item occurs, with their columns unchanged."""
+    clean = lambda rows: find_test_items(rows, items, **options).where(F.size("test_spans") == 0)
+    return with_own_columns(docs, ["n_words", "test_spans", "test_items"], clean)

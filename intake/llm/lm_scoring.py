@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from intake.llm.batches import column, text_or_empty
+from intake.llm.batches import column, share_model, text_or_empty
 from intake.llm.graphs import cut
 from intake.llm.words import PIECE_BYTES, SPACED, hash_words, run_starts, text_bytes
 
@@ -233,14 +233,14 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     its key is null or repeated.
     """
     whole, ends = math.log10(model.tokens + 0.5 * (model.distinct + 1)), model.ends
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree, *model.common))
+    shared, common_words = share_model(docs.sparkSession, model.tree), docs.sparkSession.sparkContext.broadcast(model.common)
     end = (math.log10(ends + 0.5) - whole, int(ends > 0))
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), *T.StructType.fromDDL(
         "row long, word long, times long, n_tokens long, n_known long, base_score double, score double"
     )])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, counts = shared.value
+        tree, (common, counts) = shared(), common_words.value
         # A few texts at a time: what a task holds beside the tree is several times their size.
         for batch in (b.slice(lo, BATCH_TEXTS) for b in batches for lo in range(0, len(b), BATCH_TEXTS)):
             data, rows = text_bytes(batch.column(2))

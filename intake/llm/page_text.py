@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intake.llm.batches import append_columns, text_or_empty
+from intake.llm.batches import append_columns, share_model, text_or_empty
 from intake.llm.training import adam, logistic, segment_sums
 from intake.llm.words import ALPHANUMERIC, hash_words, text_bytes
 
@@ -252,13 +252,13 @@ def extract_text(pages: DataFrame, labeller: Labeller, html: str = "html", keep:
     Character references are decoded and white space within a block is one
     space.  A null or empty page, and one without an article, has an empty text.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(labeller)
+    shared = share_model(pages.sparkSession, labeller)
 
     def make(column):
         out = []
         for at in range(0, len(column), 512):
             parsed = [read_blocks(h or "") for h in column.slice(at, 512).to_pylist()]
-            out += ["\n".join(b[0] for b, own in zip(page, chosen) if own) for page, chosen in zip(parsed, shared.value.label(parsed))]
+            out += ["\n".join(b[0] for b, own in zip(page, chosen) if own) for page, chosen in zip(parsed, shared().label(parsed))]
         return [pa.array(out, pa.string())]
 
     return append_columns(pages, [html], make, "main_text string", keep)

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from intake.llm.batches import append_columns, column
+from intake.llm.batches import append_columns, share_model, with_own_columns
 from intake.llm.training import adam, labelled_sample, logistic, segment_sums
 from intake.llm.words import SPACED, hash_words, text_bytes
 
@@ -151,15 +152,16 @@ def score(
     A null text is scored as an empty one, and missing metadata as a value of
     its own.  The same text and metadata always get the same score.
     """
-    model = docs.sparkSession.sparkContext.broadcast(machine)
+    model = share_model(docs.sparkSession, machine)
 
     def make(texts, *numbers):
-        return [pa.array(logistic(model.value.logits(*model.value.rows(*describe(texts, *numbers)))[0]), pa.float64())]
+        machine = model()
+        return [pa.array(logistic(machine.logits(*machine.rows(*describe(texts, *numbers)))[0]), pa.float64())]
 
     return append_columns(docs, [text, *metadata], make, "quality_score double", keep)
 
 
 def remove_low_quality(docs: DataFrame, machine: FactorisationMachine, threshold: float = 0.6, **options) -> DataFrame:
     """The documents that score at least ``threshold``, with their columns unchanged."""
-    scored = score(docs, machine, **options)
-    return scored.where(scored["quality_score"] >= threshold).select(*(column(scored, c) for c in docs.columns))
+    good = lambda rows: score(rows, machine, **options).where(F.col("quality_score") >= threshold)
+    return with_own_columns(docs, ["quality_score"], good)

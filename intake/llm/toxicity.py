@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from intake.llm.batches import append_columns
+from intake.llm.batches import append_columns, share_model
 from intake.llm.training import adam, labelled_sample, logistic, segment_sums
 from intake.llm.words import ALPHANUMERIC, hash_words, text_bytes
 
@@ -113,12 +113,12 @@ def find_toxic(
     Sentences end at ``. ! ?`` or a line break.  A text without words, a null
     one included, has toxicity 0 and no toxic sentences.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(docs.sparkSession, model)
 
     def make(texts):
         data, rows = text_bytes(texts)
         by_text, words, features, starts = sentences(data, rows)
-        p = shared.value.probabilities(words, features)
+        p = shared().probabilities(words, features)
         found = np.flatnonzero(p >= sentence_threshold)
         owner = np.searchsorted(by_text, found, "right") - 1
         stops = np.minimum(np.append(starts, rows[-1])[found + 1], rows[owner + 1])

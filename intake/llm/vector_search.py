@@ -7,6 +7,8 @@ factor over one prunes more, and one restores the exact search.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 from intake.llm.batches import column
 
 LEAF = 128
+#: Vectors of one shard differ in length by at most this factor, which keeps the trees tight.
+LENGTH_STEP = 1.1
+#: So many queries go through a tree at once.
+QUERIES = 256
 
 
 class Tree:
@@ -25,9 +31,10 @@ class Tree:
     """
 
     def __init__(self, vectors: np.ndarray):
+        vectors = vectors / np.abs(vectors).max()
         norms = (vectors**2).sum(1)
-        self.longest = norms.max()
-        self.points = np.column_stack([vectors, np.sqrt(np.maximum(self.longest - norms, 0))])
+        vectors, norms = vectors / np.sqrt(norms.max()), norms / norms.max()
+        self.points = np.column_stack([vectors, np.sqrt(np.maximum(1 - norms, 0))])
         self.root = self.split(np.arange(len(vectors)))
 
     def split(self, members: np.ndarray):
@@ -41,20 +48,18 @@ class Tree:
         half = len(members) // 2
         return vantage, away[order[half - 1]], away[order[half]], self.split(members[order[:half]]), self.split(members[order[half:]])
 
-    def nearest(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
-        """Indexes of the k nearest points found for each query, -1 where there are fewer."""
-        aimed = np.column_stack([queries / np.sqrt((queries**2).sum(1))[:, None], np.zeros(len(queries))])
-        found, distance = np.full((len(aimed), k), -1), np.full((len(aimed), k), np.inf)
-        home = np.full(len(aimed), -1)
+    def nearest(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """(query, point): the k nearest points found for each query, and all that are as near as the last of them."""
+        aimed = queries / np.abs(queries).max(1)[:, None]
+        aimed = np.column_stack([aimed / np.sqrt((aimed**2).sum(1))[:, None], np.zeros(len(queries))])
+        distance, home = np.full((len(aimed), k), np.inf), np.full(len(aimed), -1)
 
         def apart(active, points):
-            return np.sqrt(np.maximum(1 + self.longest - 2 * aimed[active] @ points.T, 0))
+            return np.sqrt(np.maximum(2 - 2 * aimed[active] @ points.T, 0))
 
         def read(members, active):
             near = np.concatenate((distance[active], apart(active, self.points[members])), axis=1)
-            ids = np.concatenate((found[active], np.broadcast_to(members, (len(active), len(members)))), axis=1)
-            best = np.argpartition(near, k - 1, axis=1)[:, :k]
-            distance[active], found[active] = np.take_along_axis(near, best, 1), np.take_along_axis(ids, best, 1)
+            distance[active] = np.partition(near, k - 1, axis=1)[:, :k]
 
         def descend(node, active):
             """Read only the leaf that each query falls into, for a first bound."""
@@ -69,23 +74,35 @@ class Tree:
             descend(near, active[inside])
             descend(far, active[~inside])
 
-        def search(node, active):
+        def search(node, active, visit, slack=1e-9):
+            """Visit the leaves that may hold points as near as those found."""
             if not len(active):
                 return
             if isinstance(node, np.ndarray):
-                active = active[home[active] != node[0]]
-                if len(active):
-                    read(node, active)
+                visit(node, active)
                 return
             vantage, inner, outer, near, far = node
             away = apart(active, vantage[None])[:, 0]
-            search(near, active[away - inner <= distance[active].max(1) / factor + 1e-9])
-            search(far, active[outer - away <= distance[active].max(1) / factor + 1e-9])
+            search(near, active[away - inner <= distance[active].max(1) / factor + slack], visit)
+            search(far, active[outer - away <= distance[active].max(1) / factor + slack], visit)
+
+        def improve(members, active):
+            active = active[home[active] != members[0]]
+            if len(active):
+                read(members, active)
+
+        pairs = []
+
+        def gather(members, active):
+            # Rounding may hide that two products are equal, so a little more is taken; exact scores decide.
+            query, place = np.nonzero(apart(active, self.points[members]) <= distance[active].max(1)[:, None] + 1e-7)
+            pairs.append((active[query], members[place]))
 
         everyone = np.arange(len(aimed))
         descend(self.root, everyone)
-        search(self.root, everyone)
-        return found
+        search(self.root, everyone, improve)
+        search(self.root, everyone, gather, 1e-7)
+        return tuple(np.concatenate(side) for side in zip(*pairs))
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -98,7 +115,7 @@ def search_shard(points: pa.Table, queries: pa.Table, k: int, factor: float) ->
     if not len(points) or not len(queries):
         return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     vectors, ids = _matrix(points["vector"]), points["id"].to_numpy()
-    asked, asking = _matrix(queries["vector"]), queries["id"].to_numpy()
+    every, all_asking = _matrix(queries["vector"]), queries["id"].to_numpy()
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order] + 0.0, ids[order]
     # Equal vectors are one point of the tree; of their rows only the first k + 1 can be among the k nearest.
@@ -106,20 +123,21 @@ def search_shard(points: pa.Table, queries: pa.Table, k: int, factor: float) ->
     _, first, which = np.unique(keys, return_index=True, return_inverse=True)
     rows = np.argsort(which, kind="stable")
     starts = np.searchsorted(which[rows], np.arange(len(first) + 1))
-    found = Tree(vectors[first]).nearest(asked, min(k + 1, len(first)), factor)
-    query, place = np.nonzero(found >= 0)
-    point = found[query, place]
-    many = np.minimum(np.diff(starts)[point], k + 1)
-    at = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(starts[point], many)
-    query, row = np.repeat(query, many), rows[at]
-    other = asking[query] != ids[row]
-    query, row = query[other], row[other]
-    score = np.concatenate([(asked[q] * vectors[r]).sum(1) for q, r in zip(*(np.array_split(a, 1 + len(query) // 65536) for a in (query, row)))])
-    order = np.lexsort((ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    best = rank < k
-    return pa.table({"query_id": asking[query[best]], "vec_id": ids[row[best]], "score": score[best]})
+    tree, best = Tree(vectors[first]), []
+    for at in range(0, len(every), QUERIES):
+        asked, asking = every[at : at + QUERIES], all_asking[at : at + QUERIES]
+        query, point = tree.nearest(asked, min(k + 1, len(first)), factor)
+        many = np.minimum(np.diff(starts)[point], k + 1)
+        nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(starts[point], many)
+        query, row = np.repeat(query, many), rows[nth]
+        other = asking[query] != ids[row]
+        query, row = query[other], row[other]
+        score = np.concatenate([(asked[q] * vectors[r]).sum(1) for q, r in zip(*(np.array_split(a, 1 + len(query) // 65536) for a in (query, row)))])
+        order = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+        best.append((asking[query[kept]], ids[row[kept]], score[kept]))
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*best)))))
 
 
 def nearest_neighbours(
@@ -129,27 +147,41 @@ def nearest_neighbours(
     """The k nearest rows of ``vectors`` for every row of ``queries``: query_id, rank (from 1), vec_id, score.
 
     Nearness is the inner product in double precision, ties go to the smaller
-    key, and a row is not its own neighbour.  Every shard of about
-    ``shard_rows`` vectors meets every block of about ``query_rows`` queries in
-    a task of its own.  ``factor`` prunes the trees harder; 1 is exact.
-
-    Rows without a key, and vectors that are null, zero, hold a null or
-    non-finite component or are not of the most common length, take no part.
+    key, and a row is not its own neighbour.  A shard holds about ``shard_rows``
+    vectors of similar length; each meets every block of about ``query_rows``
+    queries in a task of its own.  ``factor`` prunes the trees harder; 1 is exact.
+
+    Rows without a key, and vectors that are null, zero or hold a null or
+    non-finite component take no part.  Vectors with different numbers of
+    components have no product: each is compared with those of its own number.  A
+    repeated query is answered once; several vectors under one query key share
+    one ranking.  Repeated rows of ``vectors`` are neighbours of their own.
     """
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(column(rows, key).cast("long").alias("id"), column(rows, vector).cast("array<double>").alias("vector"))
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
         return rows.where(F.col("id").isNotNull() & sound)
 
-    points, asked = usable(vectors), usable(queries)
-    sizes = points.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").collect()
-    length, count = (sizes[0]["size"], sizes[0]["count"]) if sizes else (0, 0)
-    points, asked = points.where(F.size("vector") == length), asked.where(F.size("vector") == length)
-    shards, blocks = -(-count // shard_rows) or 1, -(-asked.count() // query_rows) or 1
-    shard = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    points = points.withColumn("shard", shard(shards)).withColumn("block", every(blocks))
-    asked = asked.withColumn("block", shard(blocks)).withColumn("shard", every(shards))
+    points, asked = usable(vectors), usable(queries).distinct()
+    # Dividing by the largest component first keeps squares within range.
+    largest = F.array_max(F.transform("vector", F.abs))
+    length = F.log(largest) + F.log(F.aggregate(F.transform("vector", lambda x: (x / F.col("largest")) ** 2), F.lit(0.0), lambda a, x: a + x)) / 2
+    points = points.withColumn("largest", largest).withColumn("step", F.round(length / math.log(LENGTH_STEP)).cast("int")).drop("largest")
+    points = points.withColumn("size", F.size("vector"))
+    # One row per number of components and step of length.
+    kinds = points.groupBy("size", "step").count().collect()
+    parts = [-(-r["count"] // shard_rows) for r in kinds]
+    starts = [sum(parts[:i]) for i in range(len(parts))]
+    kinds = [(r["size"], r["step"], start, n) for r, start, n in zip(kinds, starts, parts)]
+    kinds = F.broadcast(vectors.sparkSession.createDataFrame(kinds, "size INT, step INT, start INT, parts INT"))
+    blocks = -(-asked.count() // query_rows) or 1
+    part = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    points = points.join(kinds, ["size", "step"]).select(
+        "id", "vector", (F.col("start") + part(F.col("parts"))).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    )
+    asked = asked.withColumn("size", F.size("vector")).join(kinds, "size").select(
+        "id", "vector", F.explode(F.sequence("start", F.col("start") + F.col("parts") - 1)).alias("shard"), part(F.lit(blocks)).alias("block")
+    )
     near = points.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
         lambda left, right: search_shard(left, right, k, factor), "query_id long, vec_id long, score double"
     )
