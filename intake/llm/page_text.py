@@ -36,6 +36,8 @@ OTHER_NAMES = (
     "nav", "menu", "header", "footer", "aside", "sidebar", "ad", "ads", "advert", "banner", "sponsored", "promo", "cookie", "notice",
     "consent", "form", "newsletter", "subscribe", "comment", "comments", "reply", "related", "share", "social", "breadcrumb", "copyright",
 )
+#: Elements whose type tells what they hold; others may write all of them as ``div``.
+TELLING = {"article", "main", "nav", "header", "footer", "aside", "section"}
 TAG_BUCKETS, WORD_BUCKETS, WIDTH, HIDDEN = 1024, 4096, 12, 12
 
 
@@ -205,7 +207,7 @@ def known_labels(page) -> np.ndarray | None:
     return np.array(inside, float) if any(inside) and not all(inside) else None
 
 
-def varied(page, labels: np.ndarray, random: np.random.Generator):
+def renamed(page, labels: np.ndarray, random: np.random.Generator):
     """The page with other names for the elements around its blocks, as other sites might use."""
     swap = {n: str(random.choice(ARTICLE_NAMES)) for n in ARTICLE_NAMES} | {n: str(random.choice(OTHER_NAMES)) for n in OTHER_NAMES}
     extra = [
@@ -213,23 +215,37 @@ def varied(page, labels: np.ndarray, random: np.random.Generator):
         for text, _, _ in (page[i] for i in random.integers(len(page), size=2))
     ]
     at = int(random.integers(len(page) + 1))
-    renamed = [(text, [swap.get(n, n) for n in names], links) for text, names, links in page]
-    return [*renamed[:at], *extra, *renamed[at:]], np.insert(labels, at, [0.0] * len(extra))
+    own = [(text, [swap.get(n, n) for n in names], links) for text, names, links in page]
+    return [*own[:at], *extra, *own[at:]], np.insert(labels, at, [0.0] * len(extra))
 
 
-def train(pages: DataFrame, html: str = "html", sample_rows: int = 300, most_blocks: int = 60, epochs: int = 12) -> Labeller:
+def unnamed(page, labels: np.ndarray, random: np.random.Generator):
+    """The page with every telling element written as ``div``, and half of the time without telling classes and ids."""
+    hidden = {*ARTICLE_NAMES, *OTHER_NAMES} - TELLING if random.random() < 0.5 else set()
+    return [(text, ["div" if n in TELLING else n for n in names if n not in hidden], links) for text, names, links in page], labels
+
+
+def varied(page, labels: np.ndarray, random: np.random.Generator, most_blocks: int):
+    """A stretch of the page, most often with its markup changed, so that words, links and neighbours have to tell."""
+    at = int(random.integers(max(1, len(page) - most_blocks + 1)))
+    page, labels = page[at : at + most_blocks], labels[at : at + most_blocks]
+    kind = random.random()
+    return (page, labels) if kind < 0.3 else renamed(page, labels, random) if kind < 0.55 else unnamed(page, labels, random)
+
+
+def train(pages: DataFrame, html: str = "html", sample_rows: int = 300, most_blocks: int = 120, epochs: int = 12) -> Labeller:
     """Learn from at most ``sample_rows`` pages whose markup names their article.
 
     No labels are given: the blocks inside elements with such names are the
-    positive ones.  Names are varied and blocks of other kinds put in, so that the
-    labeller does not depend on the sample's own markup.  Training reads at most
-    ``most_blocks`` blocks of a page from each end; labelling reads them all.
+    positive ones.  Most pages are shown with these names changed or hidden, so
+    the labeller also finds articles that no markup names.  Each time a page
+    comes up, a stretch of ``most_blocks`` blocks is drawn from all of it;
+    labelling reads every page whole.
     """
     rows = pages.select(text_or_empty(pages, html).alias("html")).where("html != ''").orderBy(F.xxhash64("html"), "html").limit(sample_rows)
     known = []
     for row in rows.toLocalIterator():
         blocks = read_blocks(row.html)
-        blocks = blocks if len(blocks) <= 2 * most_blocks else blocks[:most_blocks] + blocks[-most_blocks:]
         labels = known_labels(blocks) if blocks else None
         if labels is not None:
             known.append((blocks, labels))
@@ -239,7 +255,7 @@ def train(pages: DataFrame, html: str = "html", sample_rows: int = 300, most_blo
         for _ in range(epochs):
             order = random.permutation(len(known))
             for chosen in np.array_split(order, max(1, len(order) // 16)):
-                yield tuple(zip(*(varied(*known[i], random) if random.random() < 0.7 else known[i] for i in chosen)))
+                yield tuple(zip(*(varied(*known[i], random, most_blocks) for i in chosen)))
 
     if known:
         adam(labeller.parameters(), labeller.gradients, batches(), 0.01)
