@@ -233,7 +233,7 @@ def varied(page, labels: np.ndarray, random: np.random.Generator, most_blocks: i
     return (page, labels) if kind < 0.3 else renamed(page, labels, random) if kind < 0.55 else unnamed(page, labels, random)
 
 
-def train(pages: DataFrame, html: str = "html", sample_rows: int = 300, most_blocks: int = 120, epochs: int = 12) -> Labeller:
+def train(pages: DataFrame, html: str = "html", sample_rows: int = 300, most_blocks: int = 120, epochs: int = 24) -> Labeller:
     """Learn from at most ``sample_rows`` pages whose markup names their article.
 
     No labels are given: the blocks inside elements with such names are the
