@@ -18,6 +18,11 @@ def column(df: DataFrame, name: str):
     return df["`" + name.replace("`", "``") + "`"]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, a few at a time."""
+    return (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS))
+
+
 def append_columns(
     df: DataFrame,
     inputs: Sequence[str],
@@ -38,7 +43,7 @@ def append_columns(
     names, n = schema.names, len(inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
+        for batch in slices(batches):
             columns = batch.columns
             yield pa.RecordBatch.from_arrays([*columns[n:], *make(*columns[:n])], names=names)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intake.llm.batches import append_columns, column, text_or_empty
+from intake.llm.batches import append_columns, column, slices, text_or_empty
 from intake.llm.graphs import components, cut, shared_folder
 from intake.llm.words import SPACED, hash_words, mix, text_bytes
 
@@ -61,7 +61,7 @@ def document_counts(docs: DataFrame, text: str, n: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(batch.column(0), n)])
             total += np.bincount((grams >> _CELL_SHIFT).astype(np.int64), minlength=CELLS)
         parts = np.minimum(total, 2**31 - 1).astype(np.int32).reshape(CHUNKS, -1)
@@ -85,7 +85,7 @@ def index_rows(docs: DataFrame, text: str, n: int, similarity: float, counts: np
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             grams, sizes, ids = [], [], []
             for own in ngram_sets(batch.column(0), n):
                 number = set_id(own)

@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from intake.llm.batches import column, share_model, text_or_empty
+from intake.llm.batches import column, share_model, slices, text_or_empty
 from intake.llm.graphs import cut
 from intake.llm.words import PIECE_BYTES, SPACED, hash_words, run_starts, text_bytes
 
 #: Counts of words that are at least one in so many tokens are broadcast; there are at most as many such words.
 COMMON_WORDS = 1 << 21
-#: So many texts are scored at once.
-BATCH_TEXTS = 256
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -69,7 +67,7 @@ def count_by(docs: DataFrame, keys_of) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [], []
         out = lambda k, c: pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], names=["key", "count"])
-        for batch in batches:
+        for batch in slices(batches):
             for found in keys_of(*text_bytes(batch.column(0))):
                 found = np.sort(found)
                 starts = run_starts(found)
@@ -133,19 +131,24 @@ class ContextTree:
         if not len(inner):
             self.next = np.zeros((1, 256), np.int32)
         self.inner = np.append(place, np.full(len(inner), -1)).astype(np.int32)
-        self.scores = self.weigh(np.concatenate((counts, np.maximum(rest, 0))), np.append(parent, inner), base, inner)
+        sums = np.zeros((kept + len(inner), 512), np.float32)
+        sums[:kept, 256:], sums[kept:, 256:] = counts, np.maximum(rest, 0)
+        del counts, rest
+        self.scores = self.weigh(sums, np.append(parent, inner), base, inner)
 
-    def weigh(self, counts: np.ndarray, parent: np.ndarray, base: np.ndarray, inner: np.ndarray) -> np.ndarray:
-        """log10 probabilities (leaf, byte).  The decisions are weighed apart from each other, a few at a time."""
-        many = len(counts)
-        sums, ones = np.zeros((many, 512), np.float32), np.zeros((many, 256), np.float32)
-        sums[:, 256:] = counts
+    def weigh(self, sums: np.ndarray, parent: np.ndarray, base: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """log10 probabilities (leaf, byte) from the bytes' counts in the right half of ``sums``, which is used up.
+
+        The decisions are weighed apart from each other, a few at a time.
+        """
+        ones = np.zeros((len(sums), 256), np.float32)
         for i in range(255, 0, -1):
             sums[:, i] = sums[:, 2 * i] + sums[:, 2 * i + 1]
         # Decision i, from 1 to 255, is between the bytes below 2 i and those below 2 i + 1 in a binary tree of all bytes.
-        for i in range(0, 256, 32):
-            ones[:, i : i + 32] = self.mixed(sums[:, 2 * i : 2 * i + 64 : 2].astype(float), sums[:, 2 * i + 1 : 2 * i + 64 : 2].astype(float), parent, base, inner)
-        scores = np.zeros((many, 512), np.float32)
+        for i in range(0, 256, 8):
+            ones[:, i : i + 8] = self.mixed(sums[:, 2 * i : 2 * i + 16 : 2].astype(float), sums[:, 2 * i + 1 : 2 * i + 16 : 2].astype(float), parent, base, inner)
+        scores = sums
+        scores[:, :2] = 0
         for i in range(1, 256):
             scores[:, 2 * i] = scores[:, i] + np.log10(np.maximum(1 - ones[:, i], 1e-30))
             scores[:, 2 * i + 1] = scores[:, i] + np.log10(np.maximum(ones[:, i], 1e-30))
@@ -242,7 +245,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, (common, counts) = shared(), common_words.value
         # A few texts at a time: what a task holds beside the tree is several times their size.
-        for batch in (b.slice(lo, BATCH_TEXTS) for b in batches for lo in range(0, len(b), BATCH_TEXTS)):
+        for batch in slices(batches):
             data, rows = text_bytes(batch.column(2))
             words, bounds, _ = hash_words(data, rows, SPACED)
             words = words.view(np.int64)
