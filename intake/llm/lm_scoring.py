@@ -4,8 +4,13 @@ Every byte is eight binary decisions.  For each context of a few preceding
 bytes a Krichevsky-Trofimov estimator counts each decision, and the
 estimates of all depths are mixed by how well each depth has coded the
 training texts.  A context is a node of the tree while it holds at least a
-fixed share of all training bytes, so the tree has a bounded size; what comes
-after rarer contexts is counted together, in a node beside their siblings.
+fixed share of all training bytes, so the tree has a bounded size and can be
+sent to every task; what comes after rarer contexts is counted together, in a
+node beside their siblings.
+
+Words are one depth more: their estimates come from a table of all words of the
+training texts, which grows with them and stays partitioned.  Each word is
+scored by the tree and by that table, with equal weight.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from intake.llm.words import PIECE_BYTES, SPACED, hash_words, run_starts, text_b
 
 #: Counts of words that are at least one in so many tokens are broadcast; there are at most as many such words.
 COMMON_WORDS = 1 << 21
+_HALF = math.log10(0.5)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -175,8 +181,8 @@ class ContextTree:
             left[own] = left[parent[own]] * left[own]
         return one
 
-    def score(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The log10 probability of every text, its end included."""
+    def score_words(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The log10 probability of every word, with the space or the end after it; a text without words has its end."""
         out = []
         for own, starts in byte_runs(data, rows, self.depth):
             at = scored(own, starts, self.depth)
@@ -184,11 +190,16 @@ class ContextTree:
             for back in range(1, self.depth + 1):
                 inner = self.inner[node]
                 node = np.where(inner >= 0, self.next[inner, own[at - back]], node)
-            sizes = np.cumsum([0, *(np.diff(starts) - self.depth)])
-            out.append(np.add.reduceat(self.scores[node, own[at]].astype(np.float64), sizes[:-1]))
+            ends = np.flatnonzero((own[at] == 32) | (own[at] == 10))
+            out.append(np.add.reduceat(self.scores[node, own[at]].astype(np.float64), np.append(0, ends[:-1] + 1)))
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def mix_evenly(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The log10 of the mean of two probabilities given as log10."""
+    return np.logaddexp(a * math.log(10), b * math.log(10)) / math.log(10) + _HALF
+
+
 @dataclass
 class LanguageModel:
     """The tree, and the training texts' words (key, count), the common ones as arrays; numbers of tokens, different tokens and ends."""
@@ -231,8 +242,8 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
 
     Tokens are words (runs without ASCII white space, A-Z lower-cased) and one
     end.  ``n_known`` of them occur in the training texts.  ``base_score`` is the log10 probability of the tokens by their
-    smoothed frequency, ``score`` that of the text by the context tree.  Empty
-    and null texts consist of their end.  Every row is scored by itself, also when
+    smoothed frequency, ``score`` that of the text by the context tree and the
+    frequencies, mixed word by word.  Empty and null texts consist of their end.  Every row is scored by itself, also when
     its key is null or repeated.
     """
     whole, ends = math.log10(model.tokens + 0.5 * (model.distinct + 1)), model.ends
@@ -253,18 +264,26 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
             place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
             found = common[place] == words if len(common) else np.zeros(len(words), bool)
             value = np.log10(counts[place[found]] + 0.5) - whole
-            many = len(rows) - 1
+            many, full = len(rows) - 1, np.diff(bounds) > 0
+            # The end of a text belongs to its last word: what the frequencies give for it is taken out on both sides.
+            by_tree = tree.score_words(data, rows)
+            wordless = np.repeat(~full, np.maximum(np.diff(bounds), 1))
+            mixed = np.full(many, end[0])
+            mixed[~full] = by_tree[wordless] + _HALF
+            by_tree = by_tree[~wordless]
+            by_tree[bounds[1:][full] - 1] -= end[0]
+            mixed += np.bincount(owner[found], mix_evenly(by_tree[found], value), many)
             known = np.bincount(owner[found], minlength=many) + end[1]
             base = np.bincount(owner[found], value, many) + end[0]
             # One row for each text, and one for each word that is not among the common ones.
             rare, of = words[~found], owner[~found]
             rows_of = np.concatenate((np.arange(many), of))
-            fill = lambda values, kind: pa.array(np.concatenate((values, np.zeros(len(rare), kind))).astype(kind))
+            fill = lambda values, kind, more=0: pa.array(np.concatenate((values, np.broadcast_to(more, len(rare)))).astype(kind))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c).take(pa.array(rows_of)) for c in (0, 1)),
                     pa.array(np.concatenate((np.arange(many), rare))), pa.array(np.repeat([0, 1], [many, len(rare)])),
-                    fill(np.diff(bounds) + 1, np.int64), fill(known, np.int64), fill(base, np.float64), fill(tree.score(data, rows), np.float64),
+                    fill(np.diff(bounds) + 1, np.int64), fill(known, np.int64), fill(base, np.float64), fill(mixed, np.float64, by_tree[~found]),
                 ],
                 names=schema.names,
             )
@@ -272,10 +291,12 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     parts = docs.select(column(docs, key).alias("key"), F.monotonically_increasing_id().alias("row"), text_or_empty(docs, text).alias("text")).mapInArrow(run, schema)
     counts = model.words.select(F.col("key").alias("word"), "count")
     parts = parts.join(counts, "word", "left")
-    rare = F.col("times") * (F.log10(F.coalesce("count", F.lit(0)) + 0.5) - whole)
+    frequency = F.log10(F.coalesce("count", F.lit(0)) + 0.5) - whole
+    rare, likelier = F.col("times") * frequency, F.greatest("score", frequency)
+    both = likelier + F.log10(F.pow(F.lit(10.0), F.col("score") - likelier) + F.pow(F.lit(10.0), frequency - likelier)) + _HALF
     out = parts.groupBy("row").agg(
         F.first("key").alias("key"),
         F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + rare).alias("base_score"), F.sum("score").alias("score"),
+        F.sum(F.col("base_score") + rare).alias("base_score"), F.sum(F.when(F.col("times") > 0, both).otherwise(F.col("score"))).alias("score"),
     )
     return out.drop("row").withColumnRenamed("key", key)

@@ -41,11 +41,38 @@ def test_probabilities_add_up_and_follow_the_training_texts(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["abab abab", "ab ba", None, "", "É ab"] * 5)], "doc_id long, text string")
     tree = lm_scoring.train(docs).tree
     assert np.allclose((10.0 ** tree.scores.astype(float)).sum(axis=1), 1, atol=1e-4)
-    score = lambda *t: tree.score(*words.text_bytes(pa.array(t)))
+    by_word = lambda *t: tree.score_words(*words.text_bytes(pa.array(t, pa.string())))
+    score = lambda *t: [by_word(x).sum() for x in t]
     seen, other = score("abab abab", "qxqx qxqx")
     assert seen > other + 5
     # A text's score depends on no other text, nor on the kind and number of its white spaces.
-    assert np.allclose(score("x", "AB\n\n ba ", None), [score("x")[0], score("ab ba")[0], score("")[0]])
+    assert np.allclose(by_word("x", "AB\n\n ba ", None), [*by_word("x"), *by_word("ab ba"), *by_word("")])
+
+
+@pytest.mark.parametrize("common", [1, 1 << 21])
+def test_scores_mix_the_tree_with_the_frequencies_of_all_words(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", common)
+    texts = ["ab cd ab", "ab ef", "cd", None, "", "ab", " new\tab  "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = lm_scoring.train(docs.where("doc_id < 6"))
+    counts = Counter(t for text in texts[:6] for t in tokens(text))
+    whole = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    for r in lm_scoring.score(docs, model).collect():
+        *own, end = tokens(texts[r.doc_id])
+        by_tree = 10 ** model.tree.score_words(*words.text_bytes(pa.array([texts[r.doc_id]], pa.string())))
+        by_count = np.array([(counts[t] + 0.5) / whole for t in own] or [0.0])
+        by_count[-1] *= (counts[end] + 0.5) / whole
+        assert r.score == pytest.approx(np.log10((by_tree + by_count) / 2).sum(), rel=1e-6)
+
+
+def test_rare_words_of_a_larger_corpus_are_learned(spark):
+    # Too rare for a context of their own in the tree, but not for the table of words.
+    filler = [(i, "aa bb cc dd " * 50) for i in range(200)]
+    docs = spark.createDataFrame([*filler, (900, "zyxwvut"), (901, "zyxwvut")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "zyxwvut")], "doc_id long, text string")
+    score = lambda rows: lm_scoring.score(asked, lm_scoring.train(rows, contexts=100)).first().score
+    # Two occurrences count 2.5 instead of 0.5, so the word is about five times as likely.
+    assert score(docs) - score(docs.where("doc_id < 900")) == pytest.approx(math.log10(5), abs=0.05)
 
 
 def test_empty_tables(spark):
