@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,24 +82,40 @@ def cover(data: np.ndarray, length: int) -> list[np.ndarray]:
     return [join(bucket, ~own), join(name, own), join(first, lo), join(last, hi), np.concatenate((np.minimum(times, 2), np.full(len(lo), 2))), join(place, lo)]
 
 
-def passages(stretches: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """(row, place, at) of every passage, its place counted in its stretch and in all; then the stretches' offsets and the prefix sums."""
-    data, rows = text_bytes(stretches)
-    data, rows = data[rows[0] : rows[-1]], rows - rows[0]
+def asked_stretches(batch: pa.RecordBatch, length: int) -> Iterator[tuple[pa.Array, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """(keys, fields, data, rows) of the stretches listed in ``asked`` for each text, some at a time.
+
+    ``data`` has their bytes and ``rows`` where each begins and ends.  A text is
+    passed on once, however many of its stretches are asked for.
+    """
+    texts, bounds = text_bytes(batch.column("data"))
+    owners, asked = pc.list_parent_indices(batch.column("asked")), batch.column("asked").flatten()
+    for lo in range(0, len(asked), BATCH_STRETCHES):
+        owner, some = owners.slice(lo, BATCH_STRETCHES), asked.slice(lo, BATCH_STRETCHES)
+        fields = {f.name: c.to_numpy(zero_copy_only=False) for f, c in zip(some.type, some.flatten())}
+        text = owner.to_numpy()
+        begin = bounds[text] + fields["first"]
+        end = np.minimum(begin + fields["many"] - 1 + length, bounds[text + 1])
+        data = np.concatenate([texts[a:b] for a, b in zip(begin.tolist(), end.tolist())])
+        yield batch.column("key").take(owner), fields, data, np.concatenate(([0], np.cumsum(end - begin)))
+
+
+def passages(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(row, place, at) of every passage, its place counted in its stretch and in all; then the prefix sums."""
     many = np.diff(rows) - length + 1
     row = np.repeat(np.arange(len(many)), many)
     place = np.arange(len(row)) - (np.cumsum(many) - many)[row]
-    return row, place, place + rows[row], rows, prefix_sums(data)
+    return row, place, place + rows[row], prefix_sums(data)
 
 
-def blocks(stretches: pa.Array, bucket: np.ndarray, before: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def blocks(data: np.ndarray, rows: np.ndarray, bucket: np.ndarray, before: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The stretches' passages in blocks of neighbours: (row, first, many, core, extent).
 
     ``before`` says how far into its stretch each cover position is.  Blocks are
     laid out from there, so equal passages are in blocks with the same core, the
     bytes that all passages of a block share.  ``extent`` names all bytes of a block.
     """
-    row, place, at, rows, sums = passages(stretches, length)
+    row, place, at, sums = passages(data, rows, length)
     width = max(1, min(BLOCK, length // 4))
     number = (before[row] - place) // width
     first = np.flatnonzero(np.concatenate(([True], (number[1:] != number[:-1]) | (row[1:] != row[:-1]))))
@@ -141,26 +158,25 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     rows = cut(rows.where("times > 1 or least != most").select("key", "bucket", "first", "last", "times", "place", (F.expr("least != most and turn = 1")).alias("open")))
     whole = rows.where("times > 1").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # One stretch of each name stands for all in its bucket.
-    part = lambda first, many: F.substring("data", F.col(first).cast("int") + 1, many.cast("int") - 1 + length).alias("stretch")
-    asked = rows.where("open").join(docs, "key").select("bucket", "key", "first", "place", "times", part("first", F.col("last") - F.col("first") + 1))
-    slices = lambda batches: (b.slice(lo, BATCH_STRETCHES) for b in batches for lo in range(0, len(b), BATCH_STRETCHES))
+    ask = lambda rows, *fields: rows.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("asked")).join(docs, "key")
+    asked = ask(rows.where("open"), "bucket", "first", (F.col("last") - F.col("first") + 1).alias("many"), "place", "times")
     signed = lambda a: pa.array(a.view(np.int64))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            bucket, first, place, times = (batch.column(c).to_numpy() for c in ("bucket", "first", "place", "times"))
-            row, begin, many, core, extent = blocks(batch.column("stretch"), bucket.view(np.uint64), place - first, length)
+        for keys, of, data, rows in (found for b in batches for found in asked_stretches(b, length)):
+            row, begin, many, core, extent = blocks(data, rows, of["bucket"].view(np.uint64), of["place"] - of["first"], length)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(row)), pa.array(first[row] + begin), pa.array(many), pa.array(times[row] == 1), signed(core), signed(extent)],
+                [keys.take(pa.array(row)), pa.array(of["first"][row] + begin), pa.array(many), pa.array(of["times"][row] == 1), signed(core), signed(extent)],
                 names=["key", "start", "many", "single", "core", "extent"],
             )
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            row, place, at, _, sums = passages(batch.column("stretch"), length)
-            mark = mix(fingerprints(sums, at, at + length) + batch.column("core").to_numpy().view(np.uint64)[row])
-            kept = [batch.column(c).take(pa.array(row)) for c in ("key", "single")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(batch.column("start").to_numpy()[row] + place), signed(mark)], names=["key", "single", "start", "mark"])
+        for keys, of, data, rows in (found for b in batches for found in asked_stretches(b, length)):
+            row, place, at, sums = passages(data, rows, length)
+            mark = mix(fingerprints(sums, at, at + length) + of["core"].view(np.uint64)[row])
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(pa.array(row)), pa.array(of["single"][row]), pa.array(of["first"][row] + place), signed(mark)], names=["key", "single", "start", "mark"]
+            )
 
     # Counts are added up before they are sent, so no task gets all places of a frequent passage.
     # Nothing is cut from here on, so that the texts are dealt out by key only once.
@@ -169,8 +185,7 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     met = parts.join(met.select("core", "differ"), "core")
     # Blocks that do not differ are repeated as they are; of the others, the passages are counted.
     equal = met.where("single and not differ").select("key", "start", (F.col("start") + F.col("many") - 1 + length).alias("end"))
-    apart = met.where("differ").join(docs, "key").select("key", "start", "single", "core", part("start", F.col("many")))
-    apart = apart.mapInArrow(expand, f"key {kind.simpleString()}, single boolean, start long, mark long")
+    apart = ask(met.where("differ"), F.col("start").alias("first"), "many", "single", "core").mapInArrow(expand, f"key {kind.simpleString()}, single boolean, start long, mark long")
     again = apart.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1")
     apart = apart.where("single").join(again, "mark", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
     return whole.union(equal).union(apart)

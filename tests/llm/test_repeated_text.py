@@ -64,3 +64,19 @@ def test_no_task_gets_all_places_of_a_frequent_string(spark, monkeypatch):
     assert found.count() == 0
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(bucket" not in plan
+
+
+def test_a_long_text_is_read_once_for_all_its_stretches(spark, monkeypatch):
+    """Made up for the test: long texts of shared lines, each time between other words."""
+    monkeypatch.setattr(repeated_text, "BATCH_STRETCHES", 7)
+    r = random.Random(6)
+    word = lambda: "".join(r.choices("abcdefgh", k=6))
+    lines = [" ".join(word() for _ in range(17)) for _ in range(40)]
+    texts = [" ".join(f"{r.choice(lines)} {word()} {word()}" for _ in range(200)) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_text.remove_repeats(docs, length=100)
+    got = {x.doc_id: (x.n_bytes, sum(s.end - s.start for s in x.spans), len(x.spans), bytes(x.kept)) for x in found.collect()}
+    assert got == brute(dict(enumerate(texts)), 100)
+    # One row for each stretch, with the whole text beside it, would take time by the square of a text's length.
+    data = docs.select(F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("data"))
+    assert "substring(data" not in repeated_text.find_repeats(data, 100)._jdf.queryExecution().optimizedPlan().toString()
