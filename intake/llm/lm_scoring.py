@@ -8,6 +8,11 @@ fixed share of all training bytes, so the tree has a bounded size and can be
 sent to every task; what comes after rarer contexts is counted together, in a
 node beside their siblings.
 
+The rarer contexts are counted one by one as well, in a table that grows with
+the training texts and stays partitioned.  What the tree says is refined by
+their counts, from the shortest of them to the longest.  Blocks of texts ask
+the table for the contexts they hold, each once, and are scored with the answers.
+
 Words are one depth more: their estimates come from a table of all words of the
 training texts, which grows with them and stays partitioned.  Each word is
 scored by the tree and by that table, with equal weight.
@@ -21,16 +26,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intake.llm.batches import column, share_model, slices, text_or_empty
 from intake.llm.graphs import cut
-from intake.llm.words import PIECE_BYTES, SPACED, hash_words, run_starts, text_bytes
+from intake.llm.words import PIECE_BYTES, SPACED, hash_words, mix, run_starts, text_bytes
 
 #: Counts of words that are at least one in so many tokens are broadcast; there are at most as many such words.
 COMMON_WORDS = 1 << 21
+#: Texts ask for rare contexts, and these are looked up, in blocks of about so many bytes.
+BLOCK_BYTES = 1 << 24
+#: What shorter contexts say weighs as much as so many bytes seen after a rare context.
+PRIOR = 2.0
 _HALF = math.log10(0.5)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -137,6 +146,9 @@ class ContextTree:
         if not len(inner):
             self.next = np.zeros((1, 256), np.int32)
         self.inner = np.append(place, np.full(len(inner), -1)).astype(np.int32)
+        # How many preceding bytes a node stands for; contexts longer than that are rare.
+        level = np.repeat(np.arange(self.depth + 1), np.diff(base))
+        self.level = np.append(level, level[inner]).astype(np.int8)
         sums = np.zeros((kept + len(inner), 512), np.float32)
         sums[:kept, 256:], sums[kept:, 256:] = counts, np.maximum(rest, 0)
         del counts, rest
@@ -181,17 +193,54 @@ class ContextTree:
             left[own] = left[parent[own]] * left[own]
         return one
 
-    def score_words(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The log10 probability of every word, with the space or the end after it; a text without words has its end."""
+    def leaves(self, keys: np.ndarray) -> np.ndarray:
+        """The leaf for the context in each key (context, byte)."""
+        node = np.zeros(len(keys), np.int32)
+        for back in range(1, self.depth + 1):
+            inner = self.inner[node]
+            node = np.where(inner >= 0, self.next[inner, (keys >> np.uint64(8 * back)).astype(np.uint8)], node)
+        return node
+
+    def rare(self, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys whose whole context is not in the tree, and for each a part of the table of rare contexts.
+
+        All contexts that continue one rare context are in the same part.
+        """
+        level = self.level[self.leaves(keys)]
+        keys, level = keys[level < self.depth], level[level < self.depth].astype(np.uint64)
+        shortest = keys >> np.uint64(8) & (np.uint64(1) << np.uint64(8) * (level + np.uint64(1))) - np.uint64(1)
+        return keys, (mix(shortest) % np.uint64(parts)).astype(np.int64)
+
+    def refine(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """log10 probabilities of different keys (rare context, byte) by the tree and the counts of their part."""
+        node = self.leaves(keys)
+        level, chance = self.level[node], 10.0 ** self.scores[node, keys.astype(np.uint8)].astype(np.float64)
+        for d in range(1, self.depth + 1):
+            own = np.flatnonzero(level < d)
+            short = keys[own] & np.uint64((1 << 8 * (d + 1)) - 1)
+            seen, after = (
+                np.bincount(group, counts[own])[group] if len(own) else np.zeros(0)
+                for group in (np.unique(k, return_inverse=True)[1] for k in (short, short >> np.uint64(8)))
+            )
+            chance[own] = (seen + PRIOR * chance[own]) / (after + PRIOR)
+        return np.log10(chance)
+
+    def score_words(self, data: np.ndarray, rows: np.ndarray, rare: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The log10 probability of every word, with the space or the end after it; a text without words has its end.
+
+        ``rare`` has the keys (context, byte) in order for which the tree is refined, and their log10 probabilities.
+        """
         out = []
-        for own, starts in byte_runs(data, rows, self.depth):
-            at = scored(own, starts, self.depth)
-            node = np.zeros(len(at), np.int32)
-            for back in range(1, self.depth + 1):
-                inner = self.inner[node]
-                node = np.where(inner >= 0, self.next[inner, own[at - back]], node)
-            ends = np.flatnonzero((own[at] == 32) | (own[at] == 10))
-            out.append(np.add.reduceat(self.scores[node, own[at]].astype(np.float64), np.append(0, ends[:-1] + 1)))
+        for keys in contexts_and_bytes(data, rows, self.depth):
+            node, own = self.leaves(keys), keys.astype(np.uint8)
+            value = self.scores[node, own].astype(np.float64)
+            if rare and len(rare[0]):
+                asked = np.flatnonzero(self.level[node] < self.depth)
+                # In order, they are found several times as fast.
+                asked = asked[np.argsort(keys[asked])]
+                value[asked] = rare[1][np.searchsorted(rare[0], keys[asked])]
+            ends = np.flatnonzero((own == 32) | (own == 10))
+            out.append(np.add.reduceat(value, np.append(0, ends[:-1] + 1)))
         return np.concatenate(out) if out else np.zeros(0)
 
 
@@ -202,9 +251,12 @@ def mix_evenly(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """The tree, and the training texts' words (key, count), the common ones as arrays; numbers of tokens, different tokens and ends."""
+    """The tree, and the training texts' contexts with the byte after them (key, count), and how many bytes these are;
+    their words (key, count), the common ones as arrays; numbers of tokens, different tokens and ends."""
 
     tree: ContextTree
+    contexts: DataFrame
+    size: int
     words: DataFrame
     common: tuple[np.ndarray, np.ndarray]
     tokens: int
@@ -215,18 +267,19 @@ class LanguageModel:
 def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 60_000) -> LanguageModel:
     """Count contexts, bytes and tokens over all of ``docs``.  A null text is an empty one.
 
-    Contexts have up to ``depth`` bytes, at most 6.  One is kept while it holds at
-    least one in ``contexts`` training bytes, so each depth has at most as many.
+    Contexts have up to ``depth`` bytes, at most 6.  One is in the tree while it
+    holds at least one in ``contexts`` training bytes, so each depth has at most
+    as many there; all others stay in a partitioned table.
     """
     texts = docs.select(text_or_empty(docs, text).alias("text"))
     counts = cut(count_by(texts, lambda data, rows: contexts_and_bytes(data, rows, depth)))
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    longest, total = counts, counts.agg(F.sum("count")).first()[0] or 0
     depths = []
     for d in range(depth, -1, -1):
         if d < depth:
             counts = cut(counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("key")).agg(F.sum("count").alias("count")))
-        context = Window.partitionBy(F.shiftright("key", 8))
-        kept = counts.withColumn("all", F.sum("count").over(context)).where(F.col("all") * contexts >= total) if d else counts
+        common = counts.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("count").alias("all")).where(F.col("all") * contexts >= total)
+        kept = counts.join(F.broadcast(common), F.shiftright("key", 8) == F.col("context"), "left_semi") if d else counts
         kept = kept.select("key", "count").toPandas().sort_values("key")
         depths.insert(0, (kept["key"].to_numpy(np.int64).view(np.uint64), kept["count"].to_numpy(np.int64)))
     words = cut(count_by(texts, lambda data, rows: [hash_words(data, rows, SPACED)[0]]))
@@ -234,7 +287,98 @@ def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 6
     tokens = tokens or 0
     common = words.where(F.col("count") * COMMON_WORDS >= tokens).toPandas().sort_values("key")
     common = common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64)
-    return LanguageModel(ContextTree(depths), words, common, tokens + ends, distinct + (ends > 0), ends)
+    return LanguageModel(ContextTree(depths), longest, total, words, common, tokens + ends, distinct + (ends > 0), ends)
+
+
+def press(values: np.ndarray) -> bytes:
+    """An array compressed, byte by byte of its values, as their high bytes are much alike."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
+
+
+def expand(data: pa.Scalar, many: int, kind: type) -> np.ndarray:
+    """The array of ``many`` values that ``press`` compressed."""
+    width = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data.as_buffer(), many * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, many).T).view(kind).ravel()
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys, in order."""
+    keys = np.sort(keys)
+    return keys[run_starts(keys)]
+
+
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """(block, texts): the rows of ``texts`` (key, row, text) in compressed blocks, numbered by their first rows."""
+
+    def block(part: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in part:
+                stream.write_batch(batch)
+        return pa.RecordBatch.from_arrays([part[0].column(1)[:1], pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "texts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = [], 0
+        for batch in slices(batches):
+            part.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield block(part)
+                part, size = [], 0
+        if part:
+            yield block(part)
+
+    return texts.mapInArrow(run, "block long, texts binary")
+
+
+def asked_keys(texts: pa.Scalar, tree: ContextTree, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys (rare context, byte) of a block of texts, and their parts of the table; by part, then in order."""
+    found = [distinct(k) for b in pa.ipc.open_stream(texts.as_buffer()) for k in contexts_and_bytes(*text_bytes(b.column(2)), tree.depth)]
+    keys, part = tree.rare(distinct(np.concatenate(found)), parts)
+    order = np.argsort(part, kind="stable")
+    return keys[order], part[order]
+
+
+def rare_contexts(blocks: DataFrame, model: LanguageModel, shared, parts: int) -> DataFrame:
+    """(block, part, many, scores): the log10 probabilities, compressed, of the ``many`` keys that a block asks of a part."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared()
+        for batch in batches:
+            for block, texts in zip(*batch.columns):
+                keys, part = asked_keys(texts, tree, parts)
+                starts = run_starts(part)
+                asked = np.split(keys, starts[1:]) if len(starts) else []
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(part[starts]), pa.array(np.full(len(starts), block.as_py())), pa.array(list(map(len, asked)), pa.int64()),
+                        pa.array([press(np.diff(k, prepend=np.uint64(0))) for k in asked], pa.binary()),
+                    ],
+                    names=["part", "block", "many", "keys"],
+                )
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared()
+        for batch in batches:
+            every = batch.column(0).to_numpy().view(np.uint64)
+            keys, part = tree.rare(every, parts)
+            count = batch.column(1).to_numpy()[tree.level[tree.leaves(every)] < tree.depth]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys.view(np.int64)), pa.array(count)], names=["part", "key", "count"])
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        wanted = [np.cumsum(expand(k, n.as_py(), np.uint64), dtype=np.uint64) for k, n in zip(asked["keys"], asked["many"])]
+        known = counted["key"].to_numpy().view(np.uint64)
+        keys = distinct(np.concatenate([known, *wanted]))
+        counts = np.zeros(len(keys))
+        counts[np.searchsorted(keys, known)] = counted["count"].to_numpy()
+        scores = shared().refine(keys, counts).astype(np.float32)
+        found = [press(scores[np.searchsorted(keys, k)]) for k in wanted]
+        return asked.select(["block", "part", "many"]).append_column("scores", pa.array(found, pa.binary()))
+
+    asked = blocks.mapInArrow(ask, "part long, block long, many long, keys binary")
+    counted = model.contexts.mapInArrow(place, "part long, key long, count long")
+    return asked.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(answer, "block long, part long, many long, scores binary")
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -242,7 +386,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
 
     Tokens are words (runs without ASCII white space, A-Z lower-cased) and one
     end.  ``n_known`` of them occur in the training texts.  ``base_score`` is the log10 probability of the tokens by their
-    smoothed frequency, ``score`` that of the text by the context tree and the
+    smoothed frequency, ``score`` that of the text by all contexts and the
     frequencies, mixed word by word.  Empty and null texts consist of their end.  Every row is scored by itself, also when
     its key is null or repeated.
     """
@@ -253,10 +397,15 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
         "row long, word long, times long, n_tokens long, n_known long, base_score double, score double"
     )])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, (common, counts) = shared(), common_words.value
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tree, (common, counts), out = shared(), common_words.value, []
+        answers = answers.sort_by("part")
+        rare_keys, _ = asked_keys(block["texts"][0], tree, parts_of_table)
+        rare_scores = np.concatenate([np.zeros(0, np.float32), *(expand(a, n.as_py(), np.float32) for a, n in zip(answers["scores"], answers["many"]))])
+        order = np.argsort(rare_keys)
+        rare_keys, rare_scores = rare_keys[order], rare_scores[order]
         # A few texts at a time: what a task holds beside the tree is several times their size.
-        for batch in slices(batches):
+        for batch in pa.ipc.open_stream(block["texts"][0].as_buffer()):
             data, rows = text_bytes(batch.column(2))
             words, bounds, _ = hash_words(data, rows, SPACED)
             words = words.view(np.int64)
@@ -266,7 +415,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
             value = np.log10(counts[place[found]] + 0.5) - whole
             many, full = len(rows) - 1, np.diff(bounds) > 0
             # The end of a text belongs to its last word: what the frequencies give for it is taken out on both sides.
-            by_tree = tree.score_words(data, rows)
+            by_tree = tree.score_words(data, rows, (rare_keys, rare_scores))
             wordless = np.repeat(~full, np.maximum(np.diff(bounds), 1))
             mixed = np.full(many, end[0])
             mixed[~full] = by_tree[wordless] + _HALF
@@ -279,16 +428,22 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
             rare, of = words[~found], owner[~found]
             rows_of = np.concatenate((np.arange(many), of))
             fill = lambda values, kind, more=0: pa.array(np.concatenate((values, np.broadcast_to(more, len(rare)))).astype(kind))
-            yield pa.RecordBatch.from_arrays(
+            out.append(pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c).take(pa.array(rows_of)) for c in (0, 1)),
                     pa.array(np.concatenate((np.arange(many), rare))), pa.array(np.repeat([0, 1], [many, len(rare)])),
                     fill(np.diff(bounds) + 1, np.int64), fill(known, np.int64), fill(base, np.float64), fill(mixed, np.float64, by_tree[~found]),
                 ],
                 names=schema.names,
-            )
-
-    parts = docs.select(column(docs, key).alias("key"), F.monotonically_increasing_id().alias("row"), text_or_empty(docs, text).alias("text")).mapInArrow(run, schema)
+            ))
+        return pa.Table.from_batches(out)
+
+    texts = docs.select(column(docs, key).alias("key"), F.monotonically_increasing_id().alias("row"), text_or_empty(docs, text).alias("text"))
+    # Written once: the blocks that ask must be the ones that are scored.
+    blocks = cut(in_blocks(texts))
+    parts_of_table = max(blocks.count(), 1 + model.size // BLOCK_BYTES)
+    answers = rare_contexts(blocks, model, shared, parts_of_table)
+    parts = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
     counts = model.words.select(F.col("key").alias("word"), "count")
     parts = parts.join(counts, "word", "left")
     frequency = F.log10(F.coalesce("count", F.lit(0)) + 0.5) - whole

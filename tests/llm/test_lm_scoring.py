@@ -65,14 +65,57 @@ def test_scores_mix_the_tree_with_the_frequencies_of_all_words(spark, monkeypatc
         assert r.score == pytest.approx(np.log10((by_tree + by_count) / 2).sum(), rel=1e-6)
 
 
+def by_hand(model, trained, text):
+    """The score of a text, from the model's tree and plain counts of all that stands in the training texts."""
+    stream = lambda t: b"\n" * 6 + " ".join(tokens(t)[:-1]).encode() + b"\n"
+    after, before = Counter(), Counter()
+    for t in map(stream, trained):
+        for i in range(6, len(t)):
+            after.update(t[i - d : i + 1] for d in range(1, 7))
+            before.update(t[i - d : i] for d in range(1, 7))
+    own, by_context, value = stream(text), [], 0.0
+    for i in range(6, len(own)):
+        node = model.tree.leaves(np.array([int.from_bytes(own[i - 6 : i + 1], "big")], np.uint64))[0]
+        chance = 10.0 ** float(model.tree.scores[node, own[i]])
+        for d in range(model.tree.level[node] + 1, 7):
+            chance = (after[own[i - d : i + 1]] + lm_scoring.PRIOR * chance) / (before[own[i - d : i]] + lm_scoring.PRIOR)
+        value += math.log10(chance)
+        if own[i] in b" \n":
+            by_context.append(value)
+            value = 0.0
+    counts = Counter(w for t in trained for w in tokens(t))
+    frequency = lambda w: (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+    *own, end = tokens(text)
+    by_count = [frequency(w) for w in own] or [0.0]
+    by_count[-1] *= frequency(end)
+    return sum(math.log10((10**a + b) / 2) for a, b in zip(by_context, by_count, strict=True))
+
+
+@pytest.mark.parametrize("block", [64, 1 << 24])
+def test_contexts_too_rare_for_the_tree_count_in_full(spark, monkeypatch, block):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block)
+    texts = ["the cat sat on the mat", "A cat is on a mat", "É the dog", None, "", "the  dog\tsat"]
+    asked = [*texts, "the cat is a dog", "unseen words", "the cat sat on the mat"]
+    model = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), contexts=8)
+    assert (model.tree.level < 6).any()
+    rows = lm_scoring.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(asked)))
+    for r in rows:
+        assert r.score == pytest.approx(by_hand(model, texts, asked[r.doc_id]), rel=1e-6)
+
+
 def test_rare_words_of_a_larger_corpus_are_learned(spark):
-    # Too rare for a context of their own in the tree, but not for the table of words.
+    # Too rare for a context of their own in the tree, but not for the tables of contexts and words.
     filler = [(i, "aa bb cc dd " * 50) for i in range(200)]
     docs = spark.createDataFrame([*filler, (900, "zyxwvut"), (901, "zyxwvut")], "doc_id long, text string")
     asked = spark.createDataFrame([(1, "zyxwvut")], "doc_id long, text string")
-    score = lambda rows: lm_scoring.score(asked, lm_scoring.train(rows, contexts=100)).first().score
-    # Two occurrences count 2.5 instead of 0.5, so the word is about five times as likely.
-    assert score(docs) - score(docs.where("doc_id < 900")) == pytest.approx(math.log10(5), abs=0.05)
+    found = []
+    for rows in (docs, docs.where("doc_id < 900")):
+        model = lm_scoring.train(rows, contexts=100)
+        found.append(lm_scoring.score(asked, model).first().score)
+        assert found[-1] == pytest.approx(by_hand(model, [r.text for r in rows.collect()], "zyxwvut"), rel=1e-6)
+    # By its frequency alone, the word is about five times as likely; its contexts tell far more.
+    assert found[0] - found[1] > math.log10(5) + 1
 
 
 def test_empty_tables(spark):
