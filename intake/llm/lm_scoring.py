@@ -21,16 +21,17 @@ scored by the tree and by that table, with equal weight.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from intake.llm.batches import column, share_model, slices, text_or_empty
+from intake.llm.batches import column, slices, text_or_empty
 from intake.llm.graphs import cut
 from intake.llm.words import PIECE_BYTES, SPACED, hash_words, mix, run_starts, text_bytes
 
@@ -68,7 +69,9 @@ def scored(bytes_: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
 
 
 def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with the sums of their counts."""
+    """Distinct keys, in order, with the sums of their counts."""
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     key, count = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(key, kind="stable")
     key = key[order]
@@ -76,12 +79,109 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return key[starts], np.add.reduceat(count[order], starts) if len(starts) else count
 
 
-def count_by(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, count) over all texts; ``keys_of`` yields arrays of keys for the bytes and offsets of a batch."""
+def once(keys: np.ndarray) -> np.ndarray:
+    """The different keys, in order."""
+    keys = np.sort(keys)
+    return keys[run_starts(keys)]
+
+
+def distinct(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    """The different keys of all arrays, in order; they are merged now and then, so that few are held twice."""
+    kept, new, size = np.zeros(0, np.uint64), [], 0
+    for keys in arrays:
+        new.append(once(keys))
+        size += len(new[-1])
+        if size > max(1 << 20, len(kept)):
+            kept, new, size = once(np.concatenate([kept, *new])), [], 0
+    return once(np.concatenate([kept, *new]))
+
+
+def press(values: np.ndarray) -> bytes:
+    """An array compressed, byte by byte of its values, as their high bytes are much alike."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
+
+
+def expand(data: bytes | pa.Buffer, many: int, kind: type) -> np.ndarray:
+    """The array of ``many`` values that ``press`` compressed."""
+    width = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data, many * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, many).T).view(kind).ravel()
+
+
+def expand_keys(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The ordered keys in each row, from their compressed differences."""
+    return [np.cumsum(v, dtype=np.uint64) for v in expand_rows(rows, "keys", np.uint64)]
+
+
+def expand_rows(rows: pa.Table | pa.RecordBatch, name: str, kind: type) -> list[np.ndarray]:
+    """The array in each row of a column; ``many`` has their lengths."""
+    return [expand(v.as_buffer(), n, kind) for v, n in zip(rows[name], rows["many"].to_pylist())]
+
+
+def by_part(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by part that keeps the order within each, and where each part starts in it."""
+    # Narrow numbers are sorted several times as fast.
+    part = part.astype(np.min_scalar_type(int(part.max(initial=0))))
+    order = np.argsort(part, kind="stable")
+    return order, run_starts(part[order])
+
+
+def pieces(values: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The values cut where the parts start."""
+    return np.split(values, starts[1:]) if len(starts) else []
+
+
+#: Counts of many keys in one row: keys in order, as differences, and their counts, both compressed.
+COUNTS = "part long, many long, total long, keys binary, counts binary"
+
+
+def pack(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row of ``COUNTS`` for each part; the keys are in order."""
+    order, starts = by_part(part)
+    keys, counts = pieces(keys[order], starts), pieces(counts[order], starts)
+    number = lambda values: pa.array(values, pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [
+            number(part[order[starts]].astype(np.int64)), number([len(k) for k in keys]), number([int(c.sum()) for c in counts]),
+            pa.array([press(np.diff(k, prepend=np.uint64(0))) for k in keys], pa.binary()), pa.array([press(c) for c in counts], pa.binary()),
+        ],
+        names=["part", "many", "total", "keys", "counts"],
+    )
+
+
+def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some rows of ``COUNTS``, in order, and their counts."""
+    return add_up(expand_keys(rows), expand_rows(rows, "counts", np.int64))
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Part, keys and counts of one row of ``COUNTS`` after the other."""
+    return ((b["part"][i].as_py(), *unpack(b.slice(i, 1))) for b in batches for i in range(len(b)))
+
+
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """A part for each key; keys that differ in their last byte only are in the same."""
+    return mix(keys >> np.uint64(8)) % np.uint64(parts)
+
+
+def sum_parts(rows: DataFrame, choose: Callable | None = None) -> DataFrame:
+    """One row of ``COUNTS`` for each part, with the keys that ``choose`` marks (default: all)."""
+
+    def run(found: pa.Table) -> pa.Table:
+        part, (keys, counts) = found["part"][0].as_py(), unpack(found)
+        if choose:
+            kept = choose(part, keys, counts)
+            keys, counts = keys[kept], counts[kept]
+        return pa.Table.from_batches([pack(np.full(len(keys), part), keys, counts)])
+
+    return rows.groupBy("part").applyInArrow(run, COUNTS)
+
+
+def count_by(docs: DataFrame, keys_of, parts: int) -> DataFrame:
+    """``COUNTS`` over all texts; ``keys_of`` yields arrays of keys for the bytes and offsets of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [], []
-        out = lambda k, c: pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], names=["key", "count"])
         for batch in slices(batches):
             for found in keys_of(*text_bytes(batch.column(0))):
                 found = np.sort(found)
@@ -92,22 +192,39 @@ def count_by(docs: DataFrame, keys_of) -> DataFrame:
                     key, count = add_up(keys, counts)
                     keys, counts = [key], [count]
                     if len(key) > 1 << 20:
-                        yield out(key, count)
+                        yield pack(part_of(key, parts), key, count)
                         keys, counts = [], []
         if keys:
-            yield out(*add_up(keys, counts))
+            key, count = add_up(keys, counts)
+            yield pack(part_of(key, parts), key, count)
 
-    return docs.mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    return sum_parts(docs.mapInArrow(run, COUNTS))
 
 
 def contexts_and_bytes(data: np.ndarray, rows: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     """For every byte, a number of its ``depth`` preceding bytes, the nearest lowest, and then the byte itself."""
     for own, starts in byte_runs(data, rows, depth):
-        at = scored(own, starts, depth)
-        key = np.zeros(len(at), np.uint64)
-        for back in range(depth, -1, -1):
-            key = key << np.uint64(8) | own[at - back]
-        yield key
+        key = own.astype(np.uint64)
+        for many in (1, 2, 4):
+            key[many:] |= key[:-many] << np.uint64(8 * many)
+        yield key[scored(own, starts, depth)] & np.uint64((1 << 8 * (depth + 1)) - 1)
+
+
+def frequent(keys: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """Which of the keys (context, byte), in order, have a context that was counted at least so often."""
+    starts = run_starts(keys >> np.uint64(8))
+    often = np.add.reduceat(counts, starts) >= least if len(starts) else np.zeros(0, bool)
+    return np.repeat(often, np.diff(np.append(starts, len(keys))))
+
+
+def values_of(keys: np.ndarray, find) -> np.ndarray:
+    """A value for each key; ``find`` gives them for different keys in order, which is several times as fast."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = run_starts(ordered)
+    out = np.empty(len(keys))
+    out[order] = np.repeat(find(ordered[starts]), np.diff(np.append(starts, len(keys))))
+    return out
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -202,14 +319,15 @@ class ContextTree:
         return node
 
     def rare(self, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys whose whole context is not in the tree, and for each a part of the table of rare contexts.
+        """Where the keys are whose whole context is not in the tree, and for each a part of the table of rare contexts.
 
         All contexts that continue one rare context are in the same part.
         """
         level = self.level[self.leaves(keys)]
-        keys, level = keys[level < self.depth], level[level < self.depth].astype(np.uint64)
-        shortest = keys >> np.uint64(8) & (np.uint64(1) << np.uint64(8) * (level + np.uint64(1))) - np.uint64(1)
-        return keys, (mix(shortest) % np.uint64(parts)).astype(np.int64)
+        where = np.flatnonzero(level < self.depth)
+        length = level[where].astype(np.uint64) + np.uint64(1)
+        shortest = keys[where] >> np.uint64(8) & (np.uint64(1) << np.uint64(8) * length) - np.uint64(1)
+        return where, mix(shortest) % np.uint64(parts)
 
     def refine(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 probabilities of different keys (rare context, byte) by the tree and the counts of their part."""
@@ -225,25 +343,41 @@ class ContextTree:
             chance[own] = (seen + PRIOR * chance[own]) / (after + PRIOR)
         return np.log10(chance)
 
-    def score_words(self, data: np.ndarray, rows: np.ndarray, rare: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    def score(self, keys: np.ndarray) -> np.ndarray:
+        """The log10 probability of the byte in each key (context, byte)."""
+        return self.scores[self.leaves(keys), keys.astype(np.uint8)]
+
+    def score_words(self, data: np.ndarray, rows: np.ndarray, refined: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
         """The log10 probability of every word, with the space or the end after it; a text without words has its end.
 
-        ``rare`` has the keys (context, byte) in order for which the tree is refined, and their log10 probabilities.
+        ``refined`` has all keys (context, byte) of the texts in order, and their log10 probabilities, if these are not the tree's.
         """
-        out = []
+        out, find = [], (lambda keys: refined[1][np.searchsorted(refined[0], keys)]) if refined else self.score
         for keys in contexts_and_bytes(data, rows, self.depth):
-            node, own = self.leaves(keys), keys.astype(np.uint8)
-            value = self.scores[node, own].astype(np.float64)
-            if rare and len(rare[0]):
-                asked = np.flatnonzero(self.level[node] < self.depth)
-                # In order, they are found several times as fast.
-                asked = asked[np.argsort(keys[asked])]
-                value[asked] = rare[1][np.searchsorted(rare[0], keys[asked])]
+            value = values_of(keys, find)
+            own = keys.astype(np.uint8)
             ends = np.flatnonzero((own == 32) | (own == 10))
             out.append(np.add.reduceat(value, np.append(0, ends[:-1] + 1)))
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def share_tree(spark: SparkSession, tree: ContextTree) -> Callable[[], ContextTree]:
+    """Send the tree to all executors, its arrays compressed, as each keeps a copy on disk; every process expands it once."""
+    large = {name: (press(v.ravel()), v.shape, v.dtype) for name, v in vars(tree).items() if isinstance(v, np.ndarray)}
+    shared, kind = spark.sparkContext.broadcast(vars(tree) | large), type(tree)
+
+    def get() -> ContextTree:
+        state = shared.value
+        for name, value in state.items():
+            if isinstance(value, tuple):
+                state[name] = expand(value[0], math.prod(value[1]), value[2]).reshape(value[1])
+        made = kind.__new__(kind)
+        made.__dict__.update(state)
+        return made
+
+    return get
+
+
 def mix_evenly(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The log10 of the mean of two probabilities given as log10."""
     return np.logaddexp(a * math.log(10), b * math.log(10)) / math.log(10) + _HALF
@@ -251,8 +385,8 @@ def mix_evenly(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """The tree, and the training texts' contexts with the byte after them (key, count), and how many bytes these are;
-    their words (key, count), the common ones as arrays; numbers of tokens, different tokens and ends."""
+    """The tree, and the training texts' contexts with the byte after them (``COUNTS``), and how many bytes these are;
+    their words (``COUNTS``), the common ones as arrays; numbers of tokens, different tokens and ends."""
 
     tree: ContextTree
     contexts: DataFrame
@@ -272,51 +406,47 @@ def train(docs: DataFrame, text: str = "text", depth: int = 6, contexts: int = 6
     as many there; all others stay in a partitioned table.
     """
     texts = docs.select(text_or_empty(docs, text).alias("text"))
-    counts = cut(count_by(texts, lambda data, rows: contexts_and_bytes(data, rows, depth)))
-    longest, total = counts, counts.agg(F.sum("count")).first()[0] or 0
-    depths = []
-    for d in range(depth, -1, -1):
-        if d < depth:
-            counts = cut(counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("key")).agg(F.sum("count").alias("count")))
-        common = counts.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("count").alias("all")).where(F.col("all") * contexts >= total)
-        kept = counts.join(F.broadcast(common), F.shiftright("key", 8) == F.col("context"), "left_semi") if d else counts
-        kept = kept.select("key", "count").toPandas().sort_values("key")
-        depths.insert(0, (kept["key"].to_numpy(np.int64).view(np.uint64), kept["count"].to_numpy(np.int64)))
-    words = cut(count_by(texts, lambda data, rows: [hash_words(data, rows, SPACED)[0]]))
-    tokens, distinct, ends = *words.agg(F.sum("count"), F.count("*")).first(), docs.count()
-    tokens = tokens or 0
-    common = words.where(F.col("count") * COMMON_WORDS >= tokens).toPandas().sort_values("key")
-    common = common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64)
-    return LanguageModel(ContextTree(depths), longest, total, words, common, tokens + ends, distinct + (ends > 0), ends)
-
-
-def press(values: np.ndarray) -> bytes:
-    """An array compressed, byte by byte of its values, as their high bytes are much alike."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
-
-
-def expand(data: pa.Scalar, many: int, kind: type) -> np.ndarray:
-    """The array of ``many`` values that ``press`` compressed."""
-    width = np.dtype(kind).itemsize
-    flat = np.frombuffer(pa.decompress(data.as_buffer(), many * width, "zstd"), np.uint8)
-    return np.ascontiguousarray(flat.reshape(width, many).T).view(kind).ravel()
-
-
-def distinct(keys: np.ndarray) -> np.ndarray:
-    """The different keys, in order."""
-    keys = np.sort(keys)
-    return keys[run_starts(keys)]
+    ends, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    parts = 1 + (size or 0) // BLOCK_BYTES
+    longest = cut(count_by(texts, lambda data, rows: contexts_and_bytes(data, rows, depth), parts))
+    total = longest.agg(F.sum("total")).first()[0] or 0
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, counts in each_row(batches):
+            kept = frequent(keys, counts, total / contexts)
+            yield pack(np.full(kept.sum(), depth * parts), keys[kept], counts[kept])
+            for d in range(depth - 1, -1, -1):
+                keys, counts = add_up([keys & np.uint64((1 << 8 * (d + 1)) - 1)], [counts])
+                yield pack(part_of(keys, parts) + np.uint64(d * parts), keys, counts)
+
+    # The root of the tree has all its bytes.
+    choose = lambda part, keys, counts: frequent(keys, counts, total / contexts if part >= parts else 0)
+    chosen = sum_parts(longest.mapInArrow(shorten, COUNTS), choose).toArrow()
+    depths = [unpack(chosen.filter(pc.equal(pc.divide(chosen["part"], parts), d))) for d in range(depth + 1)]
+    words = cut(count_by(texts, lambda data, rows: [hash_words(data, rows, SPACED)[0]], parts))
+    tokens, many = words.agg(F.sum("total"), F.sum("many")).first()
+    tokens, many = tokens or 0, many or 0
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, counts in each_row(batches):
+            kept = counts * COMMON_WORDS >= tokens
+            yield pack(np.zeros(kept.sum()), keys[kept], counts[kept])
+
+    return LanguageModel(
+        ContextTree(depths), longest, total, words, unpack(words.mapInArrow(common, COUNTS).toArrow()), tokens + ends, many + (ends > 0), ends
+    )
 
 
 def in_blocks(texts: DataFrame) -> DataFrame:
-    """(block, texts): the rows of ``texts`` (key, row, text) in compressed blocks, numbered by their first rows."""
+    """(block, texts): the rows of ``texts`` (row, key, text) in compressed blocks, numbered by their first rows."""
 
     def block(part: list[pa.RecordBatch]) -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, part[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            for batch in part:
+        sink, kept = pa.BufferOutputStream(), [batch.select(["key", "text"]) for batch in part]
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+        with pa.ipc.new_stream(sink, kept[0].schema, options=options) as stream:
+            for batch in kept:
                 stream.write_batch(batch)
-        return pa.RecordBatch.from_arrays([part[0].column(1)[:1], pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "texts"])
+        return pa.RecordBatch.from_arrays([part[0]["row"][:1], pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, size = [], 0
@@ -332,27 +462,41 @@ def in_blocks(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "block long, texts binary")
 
 
-def asked_keys(texts: pa.Scalar, tree: ContextTree, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys (rare context, byte) of a block of texts, and their parts of the table; by part, then in order."""
-    found = [distinct(k) for b in pa.ipc.open_stream(texts.as_buffer()) for k in contexts_and_bytes(*text_bytes(b.column(2)), tree.depth)]
-    keys, part = tree.rare(distinct(np.concatenate(found)), parts)
-    order = np.argsort(part, kind="stable")
-    return keys[order], part[order]
+def open_block(texts: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    """The rows (key, text) of a block, a few at a time."""
+    return pa.ipc.open_stream(texts.as_buffer())
 
 
-def rare_contexts(blocks: DataFrame, model: LanguageModel, shared, parts: int) -> DataFrame:
-    """(block, part, many, scores): the log10 probabilities, compressed, of the ``many`` keys that a block asks of a part."""
+class Questions:
+    """What a block of texts asks the tables of rare contexts and of words: each different key once."""
+
+    def __init__(self, texts: pa.Scalar, tree: ContextTree, common: np.ndarray, parts: int):
+        """The parts of the table of words are numbered after those of the contexts."""
+        self.keys = distinct(k for b in open_block(texts) for k in contexts_and_bytes(*text_bytes(b["text"]), tree.depth))
+        self.words = distinct(hash_words(*text_bytes(b["text"]), SPACED)[0] for b in open_block(texts))
+        where, part = tree.rare(self.keys, parts)
+        rare = np.flatnonzero(~np.isin(self.words, common, assume_unique=True))
+        part = np.concatenate((part, part_of(self.words[rare], parts) + np.uint64(parts)))
+        order, self.starts = by_part(part)
+        self.part = part[order[self.starts]].astype(np.int64)
+        #: Places in the keys and, after these, the words.
+        self.asked = np.concatenate((where, len(self.keys) + rare))[order]
+
+
+def look_up(blocks: DataFrame, model: LanguageModel, shared, common_words, parts: int) -> DataFrame:
+    """(block, part, many, values): the compressed answers to the ``many`` keys that a block asks of a part.
+
+    They are log10 probabilities for contexts, and counts for words.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared()
         for batch in batches:
             for block, texts in zip(*batch.columns):
-                keys, part = asked_keys(texts, tree, parts)
-                starts = run_starts(part)
-                asked = np.split(keys, starts[1:]) if len(starts) else []
+                own = Questions(texts, shared(), common_words.value[0], parts)
+                asked = pieces(np.concatenate((own.keys, own.words))[own.asked], own.starts)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(part[starts]), pa.array(np.full(len(starts), block.as_py())), pa.array(list(map(len, asked)), pa.int64()),
+                        pa.array(own.part), pa.array(np.full(len(asked), block.as_py())), pa.array(list(map(len, asked)), pa.int64()),
                         pa.array([press(np.diff(k, prepend=np.uint64(0))) for k in asked], pa.binary()),
                     ],
                     names=["part", "block", "many", "keys"],
@@ -360,25 +504,30 @@ def rare_contexts(blocks: DataFrame, model: LanguageModel, shared, parts: int) -
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared()
-        for batch in batches:
-            every = batch.column(0).to_numpy().view(np.uint64)
-            keys, part = tree.rare(every, parts)
-            count = batch.column(1).to_numpy()[tree.level[tree.leaves(every)] < tree.depth]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys.view(np.int64)), pa.array(count)], names=["part", "key", "count"])
+        for _, keys, counts in each_row(batches):
+            where, part = tree.rare(keys, parts)
+            yield pack(part, keys[where], counts[where])
+
+    def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, counts in each_row(batches):
+            rare = ~np.isin(keys, common_words.value[0], assume_unique=True)
+            yield pack(part_of(keys[rare], parts) + np.uint64(parts), keys[rare], counts[rare])
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        wanted = [np.cumsum(expand(k, n.as_py(), np.uint64), dtype=np.uint64) for k, n in zip(asked["keys"], asked["many"])]
-        known = counted["key"].to_numpy().view(np.uint64)
-        keys = distinct(np.concatenate([known, *wanted]))
-        counts = np.zeros(len(keys))
-        counts[np.searchsorted(keys, known)] = counted["count"].to_numpy()
-        scores = shared().refine(keys, counts).astype(np.float32)
-        found = [press(scores[np.searchsorted(keys, k)]) for k in wanted]
-        return asked.select(["block", "part", "many"]).append_column("scores", pa.array(found, pa.binary()))
+        wanted = expand_keys(asked)
+        known, counts = unpack(counted)
+        keys = distinct([known, *wanted])
+        values = np.zeros(len(keys))
+        values[np.searchsorted(keys, known)] = counts
+        if wanted and asked["part"][0].as_py() < parts:
+            values = shared().refine(keys, values)
+        values = values.astype(np.float32)
+        found = [press(values[np.searchsorted(keys, k)]) for k in wanted]
+        return asked.select(["block", "part", "many"]).append_column("values", pa.array(found, pa.binary()))
 
     asked = blocks.mapInArrow(ask, "part long, block long, many long, keys binary")
-    counted = model.contexts.mapInArrow(place, "part long, key long, count long")
-    return asked.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(answer, "block long, part long, many long, scores binary")
+    counted = model.contexts.mapInArrow(place, COUNTS).union(model.words.mapInArrow(place_words, COUNTS))
+    return asked.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(answer, "block long, part long, many long, values binary")
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -391,67 +540,48 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     its key is null or repeated.
     """
     whole, ends = math.log10(model.tokens + 0.5 * (model.distinct + 1)), model.ends
-    shared, common_words = share_model(docs.sparkSession, model.tree), docs.sparkSession.sparkContext.broadcast(model.common)
+    shared, common_words = share_tree(docs.sparkSession, model.tree), docs.sparkSession.sparkContext.broadcast(model.common)
     end = (math.log10(ends + 0.5) - whole, int(ends > 0))
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), *T.StructType.fromDDL(
-        "row long, word long, times long, n_tokens long, n_known long, base_score double, score double"
+        "n_tokens long, n_known long, base_score double, score double"
     )])
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tree, (common, counts), out = shared(), common_words.value, []
+        tree, (common, times), out = shared(), common_words.value, []
+        own = Questions(block["texts"][0], tree, common, parts)
         answers = answers.sort_by("part")
-        rare_keys, _ = asked_keys(block["texts"][0], tree, parts_of_table)
-        rare_scores = np.concatenate([np.zeros(0, np.float32), *(expand(a, n.as_py(), np.float32) for a, n in zip(answers["scores"], answers["many"]))])
-        order = np.argsort(rare_keys)
-        rare_keys, rare_scores = rare_keys[order], rare_scores[order]
+        values = np.zeros(len(own.keys) + len(own.words))
+        values[: len(own.keys)] = tree.score(own.keys)
+        _, here, there = np.intersect1d(own.words, common, assume_unique=True, return_indices=True)
+        values[len(own.keys) + here] = times[there]
+        values[own.asked] = np.concatenate([np.zeros(0, np.float32), *expand_rows(answers, "values", np.float32)])
+        scores, counts = np.split(values, [len(own.keys)])
         # A few texts at a time: what a task holds beside the tree is several times their size.
-        for batch in pa.ipc.open_stream(block["texts"][0].as_buffer()):
-            data, rows = text_bytes(batch.column(2))
+        for batch in open_block(block["texts"][0]):
+            data, rows = text_bytes(batch["text"])
             words, bounds, _ = hash_words(data, rows, SPACED)
-            words = words.view(np.int64)
-            owner = np.repeat(np.arange(len(rows) - 1), np.diff(bounds))
-            place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-            found = common[place] == words if len(common) else np.zeros(len(words), bool)
-            value = np.log10(counts[place[found]] + 0.5) - whole
+            count = values_of(words, lambda keys: counts[np.searchsorted(own.words, keys)])
+            value = np.log10(count + 0.5) - whole
             many, full = len(rows) - 1, np.diff(bounds) > 0
+            owner = np.repeat(np.arange(many), np.diff(bounds))
             # The end of a text belongs to its last word: what the frequencies give for it is taken out on both sides.
-            by_tree = tree.score_words(data, rows, (rare_keys, rare_scores))
+            by_tree = tree.score_words(data, rows, (own.keys, scores))
             wordless = np.repeat(~full, np.maximum(np.diff(bounds), 1))
             mixed = np.full(many, end[0])
             mixed[~full] = by_tree[wordless] + _HALF
             by_tree = by_tree[~wordless]
             by_tree[bounds[1:][full] - 1] -= end[0]
-            mixed += np.bincount(owner[found], mix_evenly(by_tree[found], value), many)
-            known = np.bincount(owner[found], minlength=many) + end[1]
-            base = np.bincount(owner[found], value, many) + end[0]
-            # One row for each text, and one for each word that is not among the common ones.
-            rare, of = words[~found], owner[~found]
-            rows_of = np.concatenate((np.arange(many), of))
-            fill = lambda values, kind, more=0: pa.array(np.concatenate((values, np.broadcast_to(more, len(rare)))).astype(kind))
+            mixed += np.bincount(owner, mix_evenly(by_tree, value), many)
+            known = np.bincount(owner[count > 0], minlength=many) + end[1]
             out.append(pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c).take(pa.array(rows_of)) for c in (0, 1)),
-                    pa.array(np.concatenate((np.arange(many), rare))), pa.array(np.repeat([0, 1], [many, len(rare)])),
-                    fill(np.diff(bounds) + 1, np.int64), fill(known, np.int64), fill(base, np.float64), fill(mixed, np.float64, by_tree[~found]),
-                ],
+                [batch["key"], pa.array(np.diff(bounds) + 1), pa.array(known), pa.array(np.bincount(owner, value, many) + end[0]), pa.array(mixed)],
                 names=schema.names,
             ))
         return pa.Table.from_batches(out)
 
-    texts = docs.select(column(docs, key).alias("key"), F.monotonically_increasing_id().alias("row"), text_or_empty(docs, text).alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), column(docs, key).alias("key"), text_or_empty(docs, text).alias("text"))
     # Written once: the blocks that ask must be the ones that are scored.
     blocks = cut(in_blocks(texts))
-    parts_of_table = max(blocks.count(), 1 + model.size // BLOCK_BYTES)
-    answers = rare_contexts(blocks, model, shared, parts_of_table)
-    parts = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
-    counts = model.words.select(F.col("key").alias("word"), "count")
-    parts = parts.join(counts, "word", "left")
-    frequency = F.log10(F.coalesce("count", F.lit(0)) + 0.5) - whole
-    rare, likelier = F.col("times") * frequency, F.greatest("score", frequency)
-    both = likelier + F.log10(F.pow(F.lit(10.0), F.col("score") - likelier) + F.pow(F.lit(10.0), frequency - likelier)) + _HALF
-    out = parts.groupBy("row").agg(
-        F.first("key").alias("key"),
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + rare).alias("base_score"), F.sum(F.when(F.col("times") > 0, both).otherwise(F.col("score"))).alias("score"),
-    )
-    return out.drop("row").withColumnRenamed("key", key)
+    parts = max(blocks.count(), 1 + model.size // BLOCK_BYTES)
+    answers = look_up(blocks, model, shared, common_words, parts)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema).withColumnRenamed("key", key)

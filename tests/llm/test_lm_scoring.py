@@ -118,6 +118,18 @@ def test_rare_words_of_a_larger_corpus_are_learned(spark):
     assert found[0] - found[1] > math.log10(5) + 1
 
 
+def test_counts_take_few_bytes_on_disk(spark, scratch):
+    # Made up for the test: random letters, so that almost every context is a different one.
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnop     "), (200, 1000))
+    docs = spark.createDataFrame([(i, "".join(row)) for i, row in enumerate(letters)], "doc_id long, text string")
+    folder = os.path.dirname(scratch)
+    used = lambda: sum(os.path.getsize(os.path.join(path, f)) for path, _, files in os.walk(folder) for f in files)
+    before = used()
+    model = lm_scoring.train(docs)
+    assert model.size > 150_000
+    assert used() - before < 10 * model.size
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert lm_scoring.score(docs, lm_scoring.train(docs.limit(0))).count() == 2
